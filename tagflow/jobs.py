@@ -345,3 +345,119 @@ def pooled_factor_slice(spark: SparkSession, base: str, scopes: Scopes = None) -
 
 def strata_snapshot(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     return audit.strata_snapshot(context(spark, base, scopes))
+
+
+# ------------------------------------------------------------ the whole run
+
+
+def _run(spark, base, scopes=None, out=None, **kw):
+    from .plans.run import run_expansion
+
+    return run_expansion(spark, base, out=out, scopes=scopes, **kw)
+
+
+def expansion_run(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Run the whole sequence for ``scopes``; returns the net change set of every table."""
+    from .plans.run import run_outputs
+
+    return run_outputs(_run(spark, base, scopes, out), "changes")
+
+
+def backfill_all_scopes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Run the whole sequence over every scope in one job; rows changed per table and action."""
+    from .plans.run import change_summary, run_outputs
+
+    return change_summary(run_outputs(_run(spark, base, None, out), "changes"))
+
+
+def run_change_report(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Old against new values of every stratum the whole run changed."""
+    from .plans.run import run_outputs
+
+    return run_outputs(_run(spark, base, scopes, out), "change_report")
+
+
+def changed_strata(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Strata whose sample, snouts, marks checked, factor, awareness or adjustments changed."""
+    from .plans.run import run_outputs
+
+    return run_outputs(_run(spark, base, scopes, out), "changed_strata")
+
+
+def publish_next_state(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write every next-state table; returns (table_name, path, row_count) of what was published."""
+    from .plans.publish import published_manifest
+
+    return published_manifest(_run(spark, base, scopes, out))
+
+
+def rerun_after_stop(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stop a run midway, resume it, then run again on its output: the change set must be empty."""
+    from .plans.publish import rerun_changes
+
+    return rerun_changes(spark, base, scopes)
+
+
+# ------------------------------------------------------------ loading and validation
+
+
+def _scratch(spark: SparkSession, label: str) -> str:
+    from .plans.run import new_run_dir
+
+    return new_run_dir(spark, label)
+
+
+def load_recovery_fish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean fish deliveries written by run year (quarantine alongside); returns the clean table."""
+    from .sources.loaders import load_recovery_fish as load
+
+    return load(spark, base, out or _scratch(spark, "fish-load"))
+
+
+def quarantine_recovery_fish(spark: SparkSession, base: str) -> DataFrame:
+    """Fish rows that name no known stratum or result type, with the first failing reason."""
+    from .sources.loaders import quarantine_recovery_fish as quarantine
+
+    return quarantine(spark, base)
+
+
+def load_expansion_strata(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Strata with scope codes written by run year (unmatched strata quarantined)."""
+    from .sources.loaders import load_expansion_strata as load
+
+    return load(spark, base, out or _scratch(spark, "strata-load"))
+
+
+def validate_stored_state(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows that break the references and floors the run relies on."""
+    from .operators.validation import validate_stored_state as validate
+
+    return validate(Tables.load(spark, base))
+
+
+def incremental_recount(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
+    """Recount result types only for strata that received fish entered after ``cutoff``."""
+    from .operators.counts import incremental_recount as recount
+
+    return recount(context(spark, base), cutoff)
+
+
+# ------------------------------------------------------------ streams
+
+
+def recount_results_stream(spark: SparkSession, base: str, out: str | None = None, source: str | None = None) -> DataFrame:
+    """Stream the fish deliveries into per-stratum result counts; returns the current counts."""
+    from .streaming.recount import current_counts, run_count_stream
+
+    out = out or _scratch(spark, "count-stream")
+    run_count_stream(spark, base, out, source)
+    return current_counts(spark, base, out)
+
+
+def factor_refresh_stream(spark: SparkSession, base: str, out: str | None = None, source: str | None = None) -> DataFrame:
+    """Stream the fish deliveries and return current unpooled category 1 factors."""
+    from .streaming.recount import current_unpooled_factors, run_count_stream
+
+    out = out or _scratch(spark, "factor-stream")
+    run_count_stream(spark, base, out, source)
+    return current_unpooled_factors(spark, base, out)

@@ -198,3 +198,31 @@ def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
         .cast("decimal(27,2)")
         .alias("estimated_count"),
     )
+
+
+DEFAULT_CUTOFF = "2024-01-01 00:00:00"
+
+
+def incremental_recount(ctx: ExpansionContext, cutoff=None) -> DataFrame:
+    """Result-type counts, over all their fish, of strata with fish entered after ``cutoff``.
+
+    The cutoff filter reaches the fish scan (row groups with older lab entries
+    are skipped); only the affected strata's fish are then deduplicated and
+    counted, so a daily top-up costs in proportion to the strata it touches.
+    """
+    cutoff = F.lit(cutoff or DEFAULT_CUTOFF).cast("timestamp")
+    fish = ctx.tables.recovery_fish
+    strata = ctx.tables.expansion.select(F.col("id").alias("expansion_id"))
+    touched = (
+        fish.filter(F.col("lab_entry_datetime") > cutoff)
+        .select("expansion_id")
+        .distinct()
+        .join(strata, "expansion_id", "left_semi")
+    )
+    scoped = fish.join(touched, "expansion_id", "left_semi")
+    facts = distinct_fish(scoped, ctx, restrict_to_scope=False)
+    counted = fish_counts_by_stratum(facts)
+    return touched.join(counted, "expansion_id", "left").select(
+        "expansion_id",
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in RESULT_COUNT_COLUMNS],
+    )
