@@ -145,9 +145,9 @@ def compare_adjustments(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
     )
 
 
-def purged_owners(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
+def purged_owners(result: DataFrame, ctx: ExpansionContext, adjusted: DataFrame | None = None) -> DataFrame:
     """Processed owners with no result rows, or none lost, unreadable or without snout."""
-    adjusted = owner_adjustments(result, ctx)
+    adjusted = owner_adjustments(result, ctx) if adjusted is None else adjusted
     with_losses = adjusted.filter(F.col("lost_total") > 0).select("owner_kind", "owner_id")
     return owners(ctx).join(with_losses, ["owner_kind", "owner_id"], "left_anti")
 
@@ -173,7 +173,7 @@ def adjustment_change_set(result: DataFrame, ctx: ExpansionContext) -> DataFrame
     targets = long_adjustments(adjusted, ctx).filter(F.col("new_qty") > F.lit(1))
     stored = current_adjustments(ctx)
     types = adjustment_types(ctx).select("result_type_id", F.lit(True).alias("_adj_type"))
-    purged = purged_owners(result, ctx).withColumn("_purged", F.lit(True))
+    purged = purged_owners(result, ctx, adjusted).withColumn("_purged", F.lit(True))
     key = ["owner_kind", "owner_id", "result_type_id"]
     pairs = (
         stored.join(targets, key, "full_outer")

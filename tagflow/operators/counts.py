@@ -63,8 +63,14 @@ def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = T
 
 
 def distinct_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True) -> DataFrame:
-    """One row per fish id: repeated deliveries are exact copies and count once."""
-    return raw_fish(fish, ctx, restrict_to_scope).dropDuplicates(["id"])
+    """One row per fish id: repeated deliveries are exact copies and count once.
+
+    Copies agree in every column, so grouping on all the kept columns is the
+    same as keeping one row per id; it runs as a hash aggregate with a
+    map-side partial step (no sort), and the id in the key spreads the
+    shuffle evenly.
+    """
+    return raw_fish(fish, ctx, restrict_to_scope).distinct()
 
 
 def count_exprs() -> list:

@@ -18,7 +18,7 @@ recomputes the current stage) and makes the run resumable: a stage whose
 completion marker exists is skipped, and since inserted ids derive from
 natural keys and the run time is a parameter, a resumed run writes the same
 tables as an uninterrupted one. Final tables go to ``<run>/tables/<name>.parquet``
-and a run is complete once ``<run>/_stages/audit`` exists.
+and a run is complete once the audit stage's last output exists.
 """
 
 from __future__ import annotations
@@ -54,6 +54,15 @@ FINAL_TABLES = {
     "expansion": "strata",
 }
 PARTITION_BY = {"expansion": ["run_year"]}
+# The output each stage writes last; its presence marks the stage complete.
+LAST_OUTPUT = {
+    "results": "fish_counts",
+    "marks": "checked_mark_history",
+    "pools": "blocked_scopes",
+    "adjustments": "adjustment_findings",
+    "strata": "factor_findings",
+    "audit": "findings",
+}
 ROW_KEYS = {
     "recovery_result": ["expansion_id", "result_type_id"],
     "checked_tag": ["id"],
@@ -103,9 +112,6 @@ class ExpansionRun:
     def stage_dir(self, stage: str) -> str:
         return f"{self.out.rstrip('/')}/{stage}"
 
-    def marker(self, stage: str) -> str:
-        return f"{self.out.rstrip('/')}/_stages/{stage}"
-
     def tables_dir(self) -> str:
         return f"{self.out.rstrip('/')}/tables"
 
@@ -115,17 +121,18 @@ class ExpansionRun:
         return f"{self.stage_dir(stage)}/{name}.parquet"
 
     def done(self, stage: str) -> bool:
+        """A stage is done once its last output is readable.
+
+        Outputs are written in a fixed order, and the file commit protocol
+        only moves a job's files into place when the whole job commits, so a
+        stage stopped midway never shows its last output.
+        """
         try:
-            self.spark.read.format("json").load(self.marker(stage)).schema
+            self.spark.read.parquet(self.output_path(stage, LAST_OUTPUT[stage])).schema
             return True
         except AnalysisException:
             return False
 
-    def mark_done(self, stage: str) -> None:
-        self.spark.createDataFrame([(stage,)], "stage string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(self.marker(stage))
-
     def write(self, stage: str, name: str, df: DataFrame) -> None:
         writer = df.write.mode("overwrite")
         if name in PARTITION_BY:
@@ -173,16 +180,30 @@ def run_expansion(
 
     for stage in STAGES:
         if not run.done(stage):
-            outputs = _build_stage(stage, run, ctx0)
-            for name, df in outputs.items():
-                run.write(stage, name, df)
-            run.mark_done(stage)
+            shared: list[DataFrame] = []
+            outputs = _build_stage(stage, run, ctx0, shared)
+            assert list(outputs)[-1] == LAST_OUTPUT[stage]
+            try:
+                for name, df in outputs.items():
+                    run.write(stage, name, df)
+            finally:
+                for df in shared:
+                    df.unpersist()
         if stage == stop_after:
             raise RunStopped(stage)
     return run
 
 
-def _build_stage(stage: str, run: ExpansionRun, ctx0: ExpansionContext) -> dict[str, DataFrame]:
+def _build_stage(
+    stage: str, run: ExpansionRun, ctx0: ExpansionContext, shared: list[DataFrame]
+) -> dict[str, DataFrame]:
+    """The outputs of one stage. Frames several outputs reuse are persisted and
+    listed in ``shared`` (a lost executor recomputes them from their lineage)."""
+
+    def keep(df: DataFrame) -> DataFrame:
+        shared.append(df.persist())
+        return df
+
     t0 = ctx0.tables
     if stage == "results":
         fish_counts = counts.stratum_fish_counts(ctx0)
@@ -206,8 +227,8 @@ def _build_stage(stage: str, run: ExpansionRun, ctx0: ExpansionContext) -> dict[
         }
 
     if stage == "adjustments":
-        recounted = reconcile.next_results(fish_counts, t0.recovery_result, ctx0)
-        return _adjustment_outputs(run, ctx0, recounted)
+        recounted = keep(reconcile.next_results(fish_counts, t0.recovery_result, ctx0))
+        return _adjustment_outputs(ctx0, recounted, keep)
 
     if stage == "strata":
         ctx = ctx0.with_tables(
@@ -219,10 +240,10 @@ def _build_stage(stage: str, run: ExpansionRun, ctx0: ExpansionContext) -> dict[
             )
         )
         tt = ctx.tables
-        computed = factors.computed_factors(
-            ctx, tt.pooled_expansion, tt.pooled_adjustment, tt.expansion_adjustment
+        computed = keep(
+            factors.computed_factors(ctx, tt.pooled_expansion, tt.pooled_adjustment, tt.expansion_adjustment)
         )
-        snouts = audit.snout_changes(ctx, tt.recovery_result)
+        snouts = keep(audit.snout_changes(ctx, tt.recovery_result))
         expansion = audit.apply_snout_counts(factors.apply_factors(t0.expansion, computed), snouts)
         findings = (
             factors.check_pool_catch_sample(ctx, tt.pooled_expansion)
@@ -239,8 +260,8 @@ def _build_stage(stage: str, run: ExpansionRun, ctx0: ExpansionContext) -> dict[
     if stage == "audit":
         after = run.next_tables()
         ctx_after = ctx0.with_tables(after)
-        before_snap = audit.strata_snapshot(ctx0)
-        after_snap = audit.strata_snapshot(ctx_after)
+        before_snap = keep(audit.strata_snapshot(ctx0))
+        after_snap = keep(audit.strata_snapshot(ctx_after))
         changes = None
         for name in FINAL_TABLES:
             d = table_changes(name, getattr(t0, name), getattr(after, name), ROW_KEYS[name])
@@ -259,11 +280,16 @@ def _build_stage(stage: str, run: ExpansionRun, ctx0: ExpansionContext) -> dict[
     raise ValueError(stage)
 
 
-def _adjustment_outputs(run: ExpansionRun, ctx0: ExpansionContext, recounted: DataFrame) -> dict[str, DataFrame]:
+def _adjustment_outputs(ctx: ExpansionContext, recounted: DataFrame, keep) -> dict[str, DataFrame]:
     """Adjustments from the recounted results, then empty results purged."""
-    ctx = ctx0
-    changes, pooled, own = adj.next_adjustment_tables(recounted, ctx)
-    purged = stored.purge_empty_results(recounted, ctx)
+    changes = keep(adj.adjustment_change_set(recounted, ctx))
+    pooled = adj.apply_adjustment_changes(
+        ctx.tables.pooled_adjustment, changes, adj.POOL, "pooled_expansion_id", "pooled_adjustment"
+    )
+    own = adj.apply_adjustment_changes(
+        ctx.tables.expansion_adjustment, changes, adj.STRATUM, "expansion_id", "expansion_adjustment"
+    )
+    purged = keep(stored.purge_empty_results(recounted, ctx))
     final_results = reconcile.remove_results(recounted, purged)
     return {
         "recovery_result": final_results,
