@@ -461,3 +461,8 @@ def factor_refresh_stream(spark: SparkSession, base: str, out: str | None = None
     out = out or _scratch(spark, "factor-stream")
     run_count_stream(spark, base, out, source)
     return current_unpooled_factors(spark, base, out)
+
+
+def estimated_recoveries_by_tag_code(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Decoded and expanded recoveries per scope and tag code (category 1 strata)."""
+    return counts.estimated_recoveries_by_tag_code(context(spark, base, scopes))

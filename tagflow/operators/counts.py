@@ -232,3 +232,27 @@ def incremental_recount(ctx: ExpansionContext, cutoff=None) -> DataFrame:
         "expansion_id",
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in RESULT_COUNT_COLUMNS],
     )
+
+
+def estimated_recoveries_by_tag_code(ctx: ExpansionContext) -> DataFrame:
+    """Decoded and expanded recoveries per scope and tag code, over category 1 strata.
+
+    ``estimated_count`` sums decoded fish times the stored factor over strata
+    that have a factor; decoded fish of strata without one are reported in
+    ``unexpanded_count`` instead of being silently dropped. Per-stratum counts
+    come first (map-side partial aggregation absorbs a hot stratum), then the
+    small per-stratum rows are rolled up by scope.
+    """
+    per_stratum = expanded_tag_estimates(ctx)
+    scope = ctx.strata.select(
+        F.col("id").alias("expansion_id"), "run_year", "fishery_code", "species_code", "expansion_factor_qty"
+    )
+    joined = per_stratum.join(scope, "expansion_id")
+    has_factor = F.col("expansion_factor_qty").isNotNull()
+    return joined.groupBy("run_year", "fishery_code", "species_code", "tag_code").agg(
+        F.sum("decoded_count").alias("decoded_count"),
+        F.sum("estimated_count").cast("decimal(27,2)").alias("estimated_count"),
+        F.coalesce(F.sum(F.when(~has_factor, F.col("decoded_count"))), F.lit(0).cast("bigint")).alias(
+            "unexpanded_count"
+        ),
+    )
