@@ -192,7 +192,8 @@ def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
     if ctx.scopes is not None:
         fish = fish.join(strata.select("expansion_id"), "expansion_id", "left_semi")
     per_code = (
-        fish.dropDuplicates(["id"])
+        fish.select("id", "expansion_id", "tag_code")
+        .distinct()
         .groupBy("expansion_id", "tag_code")
         .agg(F.count("*").alias("decoded_count"))
     )

@@ -178,20 +178,29 @@ def run_expansion(
     run = ExpansionRun(spark, original, out or new_run_dir(spark))
     ctx0 = ExpansionContext(original, scopes, codes, run_ts)
 
+    _run_stages(run, ctx0, stop_after)
+    return run
+
+
+def _run_stages(run: ExpansionRun, ctx0: ExpansionContext, stop_after: str | None) -> None:
     for stage in STAGES:
         if not run.done(stage):
             shared: list[DataFrame] = []
             outputs = _build_stage(stage, run, ctx0, shared)
             assert list(outputs)[-1] == LAST_OUTPUT[stage]
             try:
-                for name, df in outputs.items():
-                    run.write(stage, name, df)
+                _write_outputs(run, stage, outputs)
             finally:
                 for df in shared:
                     df.unpersist()
         if stage == stop_after:
             raise RunStopped(stage)
-    return run
+
+
+def _write_outputs(run: ExpansionRun, stage: str, outputs: dict[str, DataFrame]) -> None:
+    """Write a stage's outputs in order; the last one marks the stage complete."""
+    for name, df in outputs.items():
+        run.write(stage, name, df)
 
 
 def _build_stage(

@@ -33,8 +33,11 @@ def _fish_checked(spark: SparkSession, base: str, fish: DataFrame | None = None)
     types = read_table(spark, base, "result_type_lut").select(
         F.col("id").alias("result_type_id"), F.lit(True).alias("_type")
     )
+    # Copies agree in every column, so a plain distinct keeps one row per id
+    # and runs as a hash aggregate.
     checked = (
-        fish.dropDuplicates(["id"])
+        fish.select(*columns_of("recovery_fish"))
+        .distinct()
         .join(strata, "expansion_id", "left")
         .join(types, "result_type_id", "left")
     )

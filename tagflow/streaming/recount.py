@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..codes import COUNTED_RESULT_CODES
@@ -94,9 +94,9 @@ def run_count_stream(
 def current_counts(spark: SparkSession, base: str, out: str) -> DataFrame:
     """The latest counts per stratum from the changelog, for strata in the strata table."""
     log = spark.read.parquet(f"{out}/counts")
-    latest = log.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("expansion_id").orderBy(F.col("batch_id").desc()))
-    ).filter(F.col("_rank") == 1)
+    latest = log.groupBy("expansion_id").agg(
+        F.max_by(F.struct(*RESULT_COUNT_COLUMNS), F.col("batch_id")).alias("_latest")
+    ).select("expansion_id", "_latest.*")
     strata = read_table(spark, base, "expansion").select(F.col("id").alias("expansion_id"))
     counted = sum((F.col(c) for c in RESULT_COUNT_COLUMNS[1:]), F.col(RESULT_COUNT_COLUMNS[0]))
     return (
