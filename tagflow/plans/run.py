@@ -38,7 +38,7 @@ from ..operators import audit, counts, factors, pools, reconcile, stored
 from ..operators.context import ExpansionContext, Scopes
 from ..sources.schemas import columns_of
 from ..sources.tables import Tables, read_table
-from .diff import table_changes
+from .diff import history_inserts, table_changes
 
 STAGES = ("results", "marks", "pools", "adjustments", "strata", "audit")
 
@@ -67,7 +67,7 @@ ROW_KEYS = {
     "recovery_result": ["expansion_id", "result_type_id"],
     "checked_tag": ["id"],
     "checked_mark": ["id"],
-    "checked_mark_history": None,  # append-only: every column is the key
+    "checked_mark_history": None,  # append-only: changes are the appended rows
     "pooled_expansion": ["id"],
     "pooled_adjustment": ["id"],
     "expansion_adjustment": ["id"],
@@ -134,10 +134,16 @@ class ExpansionRun:
             return False
 
     def write(self, stage: str, name: str, df: DataFrame) -> None:
-        writer = df.write.mode("overwrite")
         if name in PARTITION_BY:
-            writer = writer.partitionBy(*PARTITION_BY[name])
-        writer.parquet(self.output_path(stage, name))
+            # Range-partitioning on the partition columns and the id keeps
+            # tasks even and gives each task one or two partition folders,
+            # instead of one small file per task and folder.
+            cols = PARTITION_BY[name]
+            df.repartitionByRange(*cols, "id").write.mode("overwrite").partitionBy(*cols).parquet(
+                self.output_path(stage, name)
+            )
+        else:
+            df.write.mode("overwrite").parquet(self.output_path(stage, name))
 
     def read(self, stage: str, name: str) -> DataFrame:
         path = self.output_path(stage, name)
@@ -222,9 +228,11 @@ def _build_stage(
 
     if stage == "marks":
         tags, marks, history = reconcile.next_tags_and_marks(fish_counts, ctx0)
+        history = keep(history)
         return {
             "checked_tag": tags,
             "checked_mark": marks,
+            "history_appended": history,
             "checked_mark_history": t0.checked_mark_history.unionByName(history),
         }
 
@@ -271,10 +279,13 @@ def _build_stage(
         ctx_after = ctx0.with_tables(after)
         before_snap = keep(audit.strata_snapshot(ctx0))
         after_snap = keep(audit.strata_snapshot(ctx_after))
-        changes = None
+        # History is append-only: its changes are the rows this run appended,
+        # so the growing table itself is never compared.
+        changes = history_inserts(run.read("marks", "history_appended"))
         for name in FINAL_TABLES:
-            d = table_changes(name, getattr(t0, name), getattr(after, name), ROW_KEYS[name])
-            changes = d if changes is None else changes.unionByName(d)
+            if ROW_KEYS[name] is not None:
+                d = table_changes(name, getattr(t0, name), getattr(after, name), ROW_KEYS[name])
+                changes = changes.unionByName(d)
         findings = (
             run.read("pools", "pool_findings")
             .unionByName(run.read("strata", "factor_findings"))
