@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from . import jobs
 from .plans.run import run_expansion
+from .session import configure
 
 
 def _scope(text: str) -> tuple[int, str, str]:
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"tagflow-{args.command}").getOrCreate()
+    spark = configure(SparkSession.builder.appName(f"tagflow-{args.command}").getOrCreate())
     if args.command == "run":
         run_expansion(
             spark,

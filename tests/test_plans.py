@@ -47,3 +47,14 @@ def test_fish_scan_reads_only_needed_columns(spark):
     fish_scan = [line for line in text.splitlines() if "recovery_fish" in line]
     assert fish_scan
     assert all("tag_code" not in line and "lab_entry_datetime" not in line for line in fish_scan)
+
+
+def test_counts_pre_aggregate_before_shuffling_by_stratum(spark):
+    """Copies and the hot stratum collapse map-side before any shuffle keyed by them."""
+    ctx = ExpansionContext(Tables.load(spark, data_dir("sf0.001")))
+    lines = plan_text(counts.stratum_fish_counts(ctx)).splitlines()
+    partial_counts = [i for i, l in enumerate(lines) if "HashAggregate(keys=[expansion_id" in l and "partial_count" in l]
+    assert partial_counts, "per-stratum counts must have a map-side partial aggregate"
+    below = lines[partial_counts[0]:]
+    assert any("HashAggregate" in l and "functions=[]" in l for l in below), "repeats removed by hash aggregate"
+    assert not any("SortAggregate" in l for l in lines)
