@@ -13,7 +13,7 @@ to 9999.00.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..codes import FACTOR_CAP
@@ -102,3 +102,90 @@ def expansion_factor(
         .when(num >= den * F.lit(999900), cap)
         .otherwise(exact)
     )
+
+
+# DataFrame-level forms. The column expressions above repeat their operands
+# inside the exact rounding, so a single expression tree grows large and is
+# slow to analyse. These helpers compute the whole-number operands in their own
+# projections first; the results are identical.
+
+ADJ_DENOMINATORS = {
+    "8": ("1", "2", "3", "4", "7", "9"),
+    "3": ("1", "4", "7", "9"),
+    "4": ("1", "7", "9"),
+}
+
+
+def add_adjustments(df: DataFrame, prefix: str = "t") -> DataFrame:
+    """Add adj8, adj3 and adj4 computed from count columns ``t1`` ... ``t9``."""
+    keep = df.columns
+    t = {c: F.col(f"{prefix}{c}") for c in ("1", "2", "3", "4", "7", "8", "9")}
+    dens = {k: sum((t[c] for c in cs[1:]), t[cs[0]]) for k, cs in ADJ_DENOMINATORS.items()}
+    step = df.select(
+        "*",
+        *[whole(dens[k]).alias(f"_d{k}") for k in dens],
+        *[(whole(dens[k] + t[k]) * F.lit(1000)).alias(f"_n{k}") for k in dens],
+    )
+    step = step.select(
+        "*",
+        *[
+            F.when(F.col(f"_d{k}") > 0, half_even_quotient(F.col(f"_n{k}"), F.col(f"_d{k}"))).alias(f"_u{k}")
+            for k in dens
+        ],
+    )
+    return step.select(
+        *keep,
+        *[
+            F.when((t[k] > 0) & (F.col(f"_d{k}") > 0), units_to_decimal(F.col(f"_u{k}"), 3, 7))
+            .otherwise(one())
+            .alias(f"adj{k}")
+            for k in dens
+        ],
+    )
+
+
+def add_expansion_factor(
+    df: DataFrame,
+    catch: str = "catch_count",
+    sample: str = "tag_checked_count",
+    awareness: str = "awareness_qty",
+    adjustments: tuple[str, str, str] = ("adj8", "adj3", "adj4"),
+    name: str = "expansion_factor_qty",
+) -> DataFrame:
+    """Add the capped expansion factor (see :func:`expansion_factor`) as column ``name``."""
+    keep = df.columns
+    a8, a3, a4 = (F.coalesce(F.col(a), one()) for a in adjustments)
+    w = whole(F.coalesce(F.col(awareness), F.lit(0).cast(ADJUSTMENT_TYPE)) * F.lit(1000))
+    c, s = whole(F.col(catch)), whole(F.col(sample))
+    step = df.select(
+        "*",
+        (s * F.lit(1000) + (c - s) * w).alias("_den_units"),
+        F.try_multiply(
+            F.try_multiply(F.try_multiply(whole(a8 * F.lit(1000)), whole(a3 * F.lit(1000))), whole(a4 * F.lit(1000))),
+            c,
+        ).alias("_num"),
+        (a8.cast("double") * a3.cast("double") * a4.cast("double") * F.col(catch).cast("double")).alias("_num_d"),
+        (w.cast("double") / 1000.0).alias("_w_d"),
+    )
+    valid = (F.col(catch) > 0) & (F.col(sample) > 0) & (F.col("_den_units") > 0)
+    step = step.select(
+        "*",
+        F.coalesce(valid, F.lit(False)).alias("_valid"),
+        (F.col("_den_units") * F.lit(10000)).alias("_den"),
+    )
+    exact_units = F.when(
+        F.col("_valid") & F.col("_num").isNotNull(), half_even_quotient(F.col("_num"), F.col("_den"))
+    )
+    step = step.select("*", exact_units.alias("_units"))
+    cap = F.lit(FACTOR_CAP).cast(FACTOR_TYPE)
+    approx_ratio = F.col("_num_d") / (
+        F.col(sample).cast("double") + (F.col(catch).cast("double") - F.col(sample).cast("double")) * F.col("_w_d")
+    )
+    approx = F.when(approx_ratio >= 9999.0, cap).otherwise(F.bround(approx_ratio, 2).cast(FACTOR_TYPE))
+    factor = (
+        F.when(~F.col("_valid"), F.lit(None).cast(FACTOR_TYPE))
+        .when(F.col("_num").isNull(), approx)
+        .when(F.col("_num") >= F.col("_den") * F.lit(999900), cap)
+        .otherwise(units_to_decimal(F.col("_units"), 2, 6))
+    )
+    return step.select(*keep, factor.alias(name))

@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..codes import ADJUSTMENT_RESULT_CODES
-from ..functions.estimators import (
-    lost_tag_adjustment,
-    no_snout_adjustment,
-    result_columns,
-    unreadable_adjustment,
-)
+from ..functions.estimators import add_adjustments, result_columns
 from .context import ExpansionContext
 from .ids import natural_id
 from .scope import unpooled_candidates
@@ -48,15 +43,8 @@ def owner_counts(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
 def owner_adjustments(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
     """Owner counts with adj8, adj3, adj4 and ``lost_total`` = t3 + t4 + t8."""
     t = result_columns()
-    return owner_counts(result, ctx).select(
-        "owner_kind",
-        "owner_id",
-        *t.values(),
-        no_snout_adjustment(t).alias("adj8"),
-        lost_tag_adjustment(t).alias("adj3"),
-        unreadable_adjustment(t).alias("adj4"),
-        (t["3"] + t["4"] + t["8"]).alias("lost_total"),
-    )
+    counted = owner_counts(result, ctx).withColumn("lost_total", t["3"] + t["4"] + t["8"])
+    return add_adjustments(counted)
 
 
 def single_adjustment(result: DataFrame, ctx: ExpansionContext, code: str) -> DataFrame:

@@ -11,15 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.estimators import (
-    expansion_factor as factor_expr,
-)
-from ..functions.estimators import (
-    lost_tag_adjustment,
-    no_snout_adjustment,
-    result_columns,
-    unreadable_adjustment,
-)
+from ..functions.estimators import add_adjustments, add_expansion_factor
 from .context import ExpansionContext
 from .counts import distinct_fish, fish_counts_by_stratum
 from .pools import SCOPE, flag_false, flag_true
@@ -115,17 +107,8 @@ def factor_inputs(
 
 
 def with_factor(inputs: DataFrame) -> DataFrame:
-    return inputs.withColumn(
-        "expansion_factor_qty",
-        factor_expr(
-            F.col("catch_count"),
-            F.col("tag_checked_count"),
-            F.col("awareness_qty"),
-            F.col("adj8"),
-            F.col("adj3"),
-            F.col("adj4"),
-        ),
-    )
+    """Inputs with ``expansion_factor_qty`` added from catch, sample, awareness and adjustments."""
+    return add_expansion_factor(inputs)
 
 
 def computed_factors(
@@ -204,10 +187,7 @@ def check_unpooled_has_pool_id(ctx: ExpansionContext) -> DataFrame:
 
 def adjustments_from_counts(counts: DataFrame) -> DataFrame:
     """Add adj8, adj3, adj4 computed from t1 ... t9 columns."""
-    t = result_columns()
-    return counts.withColumn("adj8", no_snout_adjustment(t)).withColumn(
-        "adj3", lost_tag_adjustment(t)
-    ).withColumn("adj4", unreadable_adjustment(t))
+    return add_adjustments(counts)
 
 
 def unpooled_factor_slice(ctx: ExpansionContext) -> DataFrame:

@@ -7,7 +7,7 @@ table partitioned by ``run_year``. Every read uses the declared schema.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -22,12 +22,13 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table under its declared schema.
 
-    Column order follows the declared schema, so a table written partitioned by
-    ``run_year`` (which Spark appends last) reads back in its usual layout.
+    Column order follows the declared schema; a table written partitioned by
+    ``run_year`` (which Spark lists last) is put back in its usual layout.
     """
     path = table_path(base, name)
     df = spark.read.schema(schema_of(name)).parquet(path)
-    return df.select(*columns_of(name))
+    cols = columns_of(name)
+    return df if df.columns == cols else df.select(*cols)
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -44,36 +45,49 @@ def read_optional_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         return empty_table(spark, name)
 
 
-@dataclass(frozen=True)
+TABLE_NAMES = INPUT_TABLES + ("checked_mark_history",)
+
+
 class Tables:
-    """The stored tables one expansion run reads and rewrites."""
-
-    expansion: DataFrame
-    recovery_fish: DataFrame
-    recovery_result: DataFrame
-    checked_tag: DataFrame
-    checked_mark: DataFrame
-    pooled_expansion: DataFrame
-    pooled_adjustment: DataFrame
-    expansion_adjustment: DataFrame
-    fishery_lut: DataFrame
-    species_lut: DataFrame
-    result_type_lut: DataFrame
-    mark_lut: DataFrame
-    checked_mark_history: DataFrame
+    """The stored tables one expansion run reads and rewrites.
+
+    Tables open lazily: a job that touches four tables lists and plans only
+    those four. ``Tables.load`` opens them from a folder; keyword frames
+    (for example the next state of an earlier run) take precedence.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_NAMES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"table {name} was not given")
+            frames[name] = loader(name)
+        return frames[name]
 
     @classmethod
     def load(cls, spark: SparkSession, base: str) -> "Tables":
-        """Lazily open every table under ``base``; nothing is read until an action."""
-        frames = {name: read_table(spark, base, name) for name in INPUT_TABLES}
-        frames["checked_mark_history"] = read_optional_table(
-            spark, base, "checked_mark_history"
-        )
-        return cls(**frames)
+        """Open the tables under ``base``; each is read on first use."""
+
+        def loader(name: str) -> DataFrame:
+            if name == "checked_mark_history":
+                return read_optional_table(spark, base, name)
+            return read_table(spark, base, name)
+
+        return cls(loader)
 
     def with_(self, **frames: DataFrame) -> "Tables":
         """A copy with some tables replaced by their next state."""
-        return replace(self, **frames)
+        return Tables(self._loader, **{**self._frames, **frames})
 
     def names(self) -> list[str]:
-        return [f.name for f in fields(self)]
+        return list(TABLE_NAMES)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..codes import COUNTED_RESULT_CODES
-from ..functions.estimators import expansion_factor
+from ..functions.estimators import add_expansion_factor
 from ..operators.counts import RESULT_COUNT_COLUMNS
 from ..operators.factors import adjustments_from_counts
 from ..sources.schemas import TABLE_DDL
@@ -143,18 +143,5 @@ def current_unpooled_factors(spark: SparkSession, base: str, out: str, codes=Non
         "awareness_qty",
         *[F.coalesce(F.col(c), zero).alias(c) for c in RESULT_COUNT_COLUMNS],
     )
-    with_adj = adjustments_from_counts(joined)
-    return with_adj.select(
-        "expansion_id",
-        "adj8",
-        "adj3",
-        "adj4",
-        expansion_factor(
-            F.col("catch_count"),
-            F.col("tag_checked_count"),
-            F.col("awareness_qty"),
-            F.col("adj8"),
-            F.col("adj3"),
-            F.col("adj4"),
-        ).alias("expansion_factor_qty"),
-    )
+    with_factor = add_expansion_factor(adjustments_from_counts(joined))
+    return with_factor.select("expansion_id", "adj8", "adj3", "adj4", "expansion_factor_qty")

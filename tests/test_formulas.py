@@ -91,3 +91,16 @@ def test_factor_with_stored_adjustments_used_exactly(spark):
     f = df.select(expansion_factor(F.col("c"), F.col("s"), F.lit(None).cast("decimal(7,3)"),
                                    F.col("a8"), F.col("a3"), F.col("a4")).alias("f")).collect()[0].f
     assert f == Decimal("5.49")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_dataframe_helpers_agree_with_column_forms(spark, name):
+    from tagflow.functions.estimators import add_adjustments, add_expansion_factor
+
+    t, c, s, w, adjs, factor = CASES[name]
+    df = spark.createDataFrame([_row(t, c, s, w)], SCHEMA)
+    out = add_expansion_factor(
+        add_adjustments(df), catch="c", sample="s", awareness="w", name="f"
+    ).collect()[0]
+    assert (str(out.adj8), str(out.adj3), str(out.adj4)) == adjs
+    assert (None if out.f is None else str(out.f)) == factor
