@@ -55,6 +55,10 @@ def single_adjustment(result: DataFrame, ctx: ExpansionContext, code: str) -> Da
 
 def owners(ctx: ExpansionContext) -> DataFrame:
     """(owner_kind, owner_id) of every processed pool and unpooled stratum."""
+    return ctx.memo("adjustment_owners", lambda: _owners(ctx))
+
+
+def _owners(ctx: ExpansionContext) -> DataFrame:
     pools = processed_pools(ctx).select(
         F.lit(POOL).alias("owner_kind"), F.col("pooled_expansion_id").alias("owner_id")
     )
@@ -66,6 +70,10 @@ def owners(ctx: ExpansionContext) -> DataFrame:
 
 def stored_adjustments(ctx: ExpansionContext) -> DataFrame:
     """Both stored adjustment tables as (owner_kind, owner_id, id, result_type_id, adjustment_qty)."""
+    return ctx.memo("stored_adjustments", lambda: _stored_adjustments(ctx))
+
+
+def _stored_adjustments(ctx: ExpansionContext) -> DataFrame:
     pooled = ctx.tables.pooled_adjustment.select(
         F.lit(POOL).alias("owner_kind"),
         F.col("pooled_expansion_id").alias("owner_id"),

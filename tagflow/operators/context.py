@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Iterable, Union
+from typing import Callable, Iterable, Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,13 @@ class ExpansionContext:
     scopes: Scopes = None
     codes: CodeBook = DEFAULT_CODES
     run_ts: dt.datetime = field(default_factory=lambda: dt.datetime(2000, 1, 1))
+    _memo: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def memo(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build a context-level frame once; later steps reuse the same plan."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @property
     def spark(self) -> SparkSession:

@@ -27,7 +27,7 @@ def scope_strata(ctx: ExpansionContext) -> DataFrame:
 
 def candidate_strata(ctx: ExpansionContext) -> DataFrame:
     """In-scope strata of category 1 or 2, all columns."""
-    return ctx.strata.filter(ctx.adjusted)
+    return ctx.memo("candidate_strata", lambda: ctx.strata.filter(ctx.adjusted))
 
 
 def expansion_candidates(ctx: ExpansionContext) -> DataFrame:
@@ -65,7 +65,10 @@ def split_pooled(ctx: ExpansionContext) -> DataFrame:
 
 def unpooled_candidates(ctx: ExpansionContext) -> DataFrame:
     """Category 1 and 2 strata without a pool id: owners of their own adjustments."""
-    return candidate_strata(ctx).filter(F.col("pooled_expansion_id").isNull())
+    return ctx.memo(
+        "unpooled_candidates",
+        lambda: candidate_strata(ctx).filter(F.col("pooled_expansion_id").isNull()),
+    )
 
 
 def adjustment_eligible(ctx: ExpansionContext) -> DataFrame:
@@ -90,7 +93,7 @@ def adjustment_eligible(ctx: ExpansionContext) -> DataFrame:
 
 def factor_strata(ctx: ExpansionContext) -> DataFrame:
     """In-scope category 1 strata, all columns: the only ones that receive a factor."""
-    return candidate_strata(ctx).filter(ctx.category_1)
+    return ctx.memo("factor_strata", lambda: candidate_strata(ctx).filter(ctx.category_1))
 
 
 def factor_candidates(ctx: ExpansionContext) -> DataFrame:

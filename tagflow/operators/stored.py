@@ -49,11 +49,12 @@ def stored_sums_by_stratum(result: DataFrame, ctx: ExpansionContext) -> DataFram
 
 def processed_pools(ctx: ExpansionContext) -> DataFrame:
     """Distinct non-null pool ids of in-scope category 1 and 2 strata."""
-    return (
-        candidate_strata(ctx)
+    return ctx.memo(
+        "processed_pools",
+        lambda: candidate_strata(ctx)
         .filter(F.col("pooled_expansion_id").isNotNull())
         .select("pooled_expansion_id")
-        .distinct()
+        .distinct(),
     )
 
 
