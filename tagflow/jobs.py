@@ -466,3 +466,10 @@ def factor_refresh_stream(spark: SparkSession, base: str, out: str | None = None
 def estimated_recoveries_by_tag_code(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Decoded and expanded recoveries per scope and tag code (category 1 strata)."""
     return counts.estimated_recoveries_by_tag_code(context(spark, base, scopes))
+
+
+def scope_factor_summary(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Per scope: category 1 strata with a factor, kept at the stored one, capped, or changed."""
+    ctx = context(spark, base, scopes)
+    computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
+    return factors.scope_factor_summary(ctx, computed)

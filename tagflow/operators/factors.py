@@ -256,3 +256,23 @@ def pooled_factor_slice(ctx: ExpansionContext) -> DataFrame:
     return with_factor(adjustments_from_counts(joined)).select(
         "expansion_id", "pooled_expansion_id", "adj8", "adj3", "adj4", "expansion_factor_qty"
     )
+
+
+def scope_factor_summary(ctx: ExpansionContext, computed: DataFrame) -> DataFrame:
+    """Per scope: category 1 strata, how many get a factor, keep the stored one, hit the cap or change.
+
+    A strata-sized left join and one grouped aggregate with a map-side partial
+    step; a scope holding most strata is collapsed per task before the shuffle.
+    """
+    cap = F.lit("9999.00").cast("decimal(6,2)")
+    joined = factor_strata(ctx).select(
+        F.col("id").alias("expansion_id"), *SCOPE, F.col("expansion_factor_qty").alias("stored")
+    ).join(computed, "expansion_id", "left")
+    new = F.col("expansion_factor_qty")
+    return joined.groupBy(*SCOPE).agg(
+        F.count("*").alias("category_1_strata"),
+        F.count(new).alias("with_factor"),
+        F.count_if(new.isNull()).alias("kept_stored"),
+        F.count_if(new == cap).alias("capped"),
+        F.count_if(new.isNotNull() & ~new.eqNullSafe(F.col("stored"))).alias("changed"),
+    )
