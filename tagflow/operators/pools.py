@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from .context import ExpansionContext
 
 SCOPE = ["run_year", "fishery_code", "species_code"]
-FINDING_COLUMNS = ["check", "run_year", "fishery_code", "species_code", "expansion_id", "pooled_expansion_id"]
 
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..codes import ALL_RESULT_CODES
 from ..sources.schemas import columns_of
 from .context import ExpansionContext
-from .counts import CLIP_COUNT_COLUMNS, unpivot_clip_counts, unpivot_result_counts
+from .counts import unpivot_clip_counts, unpivot_result_counts
 from .ids import natural_id
 
 KEY = ["expansion_id", "result_type_id"]
@@ -300,5 +300,3 @@ def marks_with_tags(checked_mark: DataFrame, checked_tag: DataFrame) -> DataFram
         "fish_count",
     )
 
-
-CLIP_COLUMNS = CLIP_COUNT_COLUMNS

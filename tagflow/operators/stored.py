@@ -35,18 +35,6 @@ def result_sum_exprs() -> list:
     ]
 
 
-def stored_sums_by_stratum(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
-    """Per stratum with result rows: t1 ... t9, the sum over all types, and the row count."""
-    return (
-        typed_results(result, ctx)
-        .groupBy("expansion_id")
-        .agg(
-            *result_sum_exprs(),
-            F.coalesce(F.sum("recovery_count"), F.lit(ZERO).cast("bigint")).alias("all_count"),
-        )
-    )
-
-
 def processed_pools(ctx: ExpansionContext) -> DataFrame:
     """Distinct non-null pool ids of in-scope category 1 and 2 strata."""
     return ctx.memo(

@@ -36,7 +36,6 @@ from ..codes import DEFAULT_CODES, CodeBook
 from ..operators import adjustments as adj
 from ..operators import audit, counts, factors, pools, reconcile, stored
 from ..operators.context import ExpansionContext, Scopes
-from ..sources.schemas import columns_of
 from ..sources.tables import Tables, read_table
 from .diff import history_inserts, table_changes
 
@@ -326,10 +325,6 @@ def run_outputs(run: ExpansionRun, name: str) -> DataFrame:
     return run.read("audit", name)
 
 
-def table_columns(name: str) -> list[str]:
-    return columns_of(name)
-
-
 def change_summary(changes: DataFrame) -> DataFrame:
     """Rows changed per table and action."""
     return changes.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))

@@ -75,19 +75,6 @@ INPUT_TABLES = (
     "mark_lut",
 )
 
-# Tables a run rewrites, in the order they become final.
-NEXT_STATE_TABLES = (
-    "recovery_result",
-    "checked_tag",
-    "checked_mark",
-    "checked_mark_history",
-    "pooled_expansion",
-    "pooled_adjustment",
-    "expansion_adjustment",
-    "expansion",
-)
-
-
 def schema_of(name: str) -> StructType:
     """The declared StructType of a stored table (needs an active session)."""
     return StructType.fromDDL(TABLE_DDL[name])

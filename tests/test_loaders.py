@@ -52,3 +52,9 @@ def test_load_expansion_strata_keeps_text_as_stored(spark, scratch_dir):
     assert loaded.count() == matched.count()
     codes = {r.id: r.expansion_location_code for r in raw.collect()}
     assert all(codes[r.id] == r.expansion_location_code for r in loaded.collect())
+
+
+def test_jdbc_reads_split_by_run_year():
+    from tagflow.sources.jdbc import year_predicates
+
+    assert year_predicates([2018, 2019]) == ["run_year = 2018", "run_year = 2019"]
