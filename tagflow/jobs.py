@@ -459,7 +459,7 @@ def factor_refresh_stream(spark: SparkSession, base: str, out: str | None = None
     from .streaming.recount import current_unpooled_factors, run_count_stream
 
     out = out or _scratch(spark, "factor-stream")
-    run_count_stream(spark, base, out, source)
+    run_count_stream(spark, base, out, source, refresh_factors=True)
     return current_unpooled_factors(spark, base, out)
 
 

@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..codes import COUNTED_RESULT_CODES
 from ..functions.estimators import add_expansion_factor
@@ -76,9 +77,50 @@ def streaming_counts(fish: DataFrame, result_type_lut: DataFrame) -> DataFrame:
     )
 
 
-def _writer(out: str):
+def unpooled_strata(spark: SparkSession, base: str, codes=None) -> DataFrame:
+    """Category 1 strata flagged unpooled with catch and sample above 0, any scope."""
+    from ..codes import DEFAULT_CODES
+
+    codes = codes or DEFAULT_CODES
+    return read_table(spark, base, "expansion").filter(
+        (F.col("expansion_category_id") == F.lit(codes.category_1))
+        & (F.col("pooled_data_indicator") == F.lit(False))
+        & (F.col("catch_count") > 0)
+        & (F.col("tag_checked_count") > 0)
+    ).select(F.col("id").alias("expansion_id"), "catch_count", "tag_checked_count", "awareness_qty")
+
+
+def factors_from_counts(strata: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Adjustments and factor of each stratum in ``strata`` from its counts.
+
+    A stratum without a counts row, or every stratum when ``counts`` is None,
+    has zero counts.
+    """
+    zero = F.lit(0).cast("bigint")
+    if counts is None:
+        joined = strata.select("*", *[zero.alias(c) for c in RESULT_COUNT_COLUMNS])
+    else:
+        joined = strata.join(counts, "expansion_id", "left")
+    joined = joined.select(
+        "expansion_id",
+        "catch_count",
+        "tag_checked_count",
+        "awareness_qty",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in RESULT_COUNT_COLUMNS],
+    )
+    with_factor = add_expansion_factor(adjustments_from_counts(joined))
+    return with_factor.select("expansion_id", "adj8", "adj3", "adj4", "expansion_factor_qty")
+
+
+def _writer(out: str, strata: DataFrame | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        path = f"{out}/counts/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if strata is not None:
+            # Refresh the factors of the strata whose counts changed in this batch.
+            changed = batch.sparkSession.read.parquet(path)
+            refreshed = factors_from_counts(strata.join(changed.select("expansion_id"), "expansion_id", "left_semi"), changed)
+            refreshed.write.mode("overwrite").parquet(f"{out}/factors/batch_id={batch_id}")
 
     return write_batch
 
@@ -89,18 +131,21 @@ def run_count_stream(
     out: str,
     source: str | None = None,
     max_files_per_trigger: int | None = None,
+    refresh_factors: bool = False,
 ) -> None:
     """Process every fish file available now under ``source`` and stop.
 
     ``source`` defaults to the stored fish table under ``base``. Run it again
     after more files arrive: the checkpoint under ``out`` carries the seen ids
-    and the counts over from the previous run.
+    and the counts over from the previous run. With ``refresh_factors`` each
+    batch also writes the refreshed factors of unpooled category 1 strata whose
+    counts changed to ``<out>/factors``.
     """
     fish = fish_stream(spark, source or table_path(base, "recovery_fish"), max_files_per_trigger)
     counts = streaming_counts(fish, read_table(spark, base, "result_type_lut"))
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_writer(out))
+        .foreachBatch(_writer(out, unpooled_strata(spark, base) if refresh_factors else None))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -123,25 +168,21 @@ def current_counts(spark: SparkSession, base: str, out: str) -> DataFrame:
     )
 
 
-def current_unpooled_factors(spark: SparkSession, base: str, out: str, codes=None) -> DataFrame:
-    """Unpooled category 1 factors from the latest streamed counts and the static strata."""
-    from ..codes import DEFAULT_CODES
+def current_unpooled_factors(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Current factors of unpooled category 1 strata from the refresh log.
 
-    codes = codes or DEFAULT_CODES
-    strata = read_table(spark, base, "expansion").filter(
-        (F.col("expansion_category_id") == F.lit(codes.category_1))
-        & (F.col("pooled_data_indicator") == F.lit(False))
-        & (F.col("catch_count") > 0)
-        & (F.col("tag_checked_count") > 0)
-    ).select(F.col("id").alias("expansion_id"), "catch_count", "tag_checked_count", "awareness_qty")
-    counts = current_counts(spark, base, out)
-    zero = F.lit(0).cast("bigint")
-    joined = strata.join(counts, "expansion_id", "left").select(
-        "expansion_id",
-        "catch_count",
-        "tag_checked_count",
-        "awareness_qty",
-        *[F.coalesce(F.col(c), zero).alias(c) for c in RESULT_COUNT_COLUMNS],
-    )
-    with_factor = add_expansion_factor(adjustments_from_counts(joined))
-    return with_factor.select("expansion_id", "adj8", "adj3", "adj4", "expansion_factor_qty")
+    The latest refreshed row per stratum; strata that never received a counted
+    fish keep the factor of zero counts (every adjustment 1.000).
+    """
+    strata = unpooled_strata(spark, base)
+    cols = ["adj8", "adj3", "adj4", "expansion_factor_qty"]
+    try:
+        log = spark.read.parquet(f"{out}/factors")
+    except AnalysisException:
+        return factors_from_counts(strata, None)
+    latest = log.groupBy("expansion_id").agg(
+        F.max_by(F.struct(*cols), F.col("batch_id")).alias("_latest")
+    ).select("expansion_id", "_latest.*")
+    untouched = strata.join(latest.select("expansion_id"), "expansion_id", "left_anti")
+    fresh = factors_from_counts(untouched, None)
+    return latest.join(strata.select("expansion_id"), "expansion_id", "left_semi").unionByName(fresh)

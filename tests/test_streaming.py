@@ -22,10 +22,10 @@ def test_stream_restart_with_repeats_in_later_batches(spark, scratch_dir):
     # First delivery: half of the fish, split over several files.
     half = fish.filter(F.abs(F.hash("id")) % 2 == 0)
     half.repartition(3).write.mode("append").parquet(source)
-    run_count_stream(spark, base, out, source, max_files_per_trigger=1)
+    run_count_stream(spark, base, out, source, max_files_per_trigger=1, refresh_factors=True)
     # Restart: the rest arrives, plus every fish of the first half again.
     fish.filter(F.abs(F.hash("id")) % 2 == 1).unionByName(half).repartition(4).write.mode("append").parquet(source)
-    run_count_stream(spark, base, out, source, max_files_per_trigger=2)
+    run_count_stream(spark, base, out, source, max_files_per_trigger=2, refresh_factors=True)
 
     batch = jobs.recovery_counts(spark, base).filter("t1 + t2 + t3 + t4 + t7 + t8 + t9 > 0")
     streamed = current_counts(spark, base, out)
