@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..codes import COUNTED_RESULT_CODES
 from ..functions.marks import clip_status, clip_status_id
+from ..functions.times import timestamp_literal
 from .context import ExpansionContext
 
 RESULT_COUNT_COLUMNS = [f"t{c}" for c in COUNTED_RESULT_CODES]
@@ -217,7 +218,7 @@ def incremental_recount(ctx: ExpansionContext, cutoff=None) -> DataFrame:
     are skipped); only the affected strata's fish are then deduplicated and
     counted, so a daily top-up costs in proportion to the strata it touches.
     """
-    cutoff = F.lit(cutoff or DEFAULT_CUTOFF).cast("timestamp")
+    cutoff = timestamp_literal(cutoff or DEFAULT_CUTOFF)
     fish = ctx.tables.recovery_fish
     strata = ctx.tables.expansion.select(F.col("id").alias("expansion_id"))
     touched = (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..codes import ALL_RESULT_CODES
+from ..functions.times import timestamp_literal
 from ..sources.schemas import columns_of
 from .context import ExpansionContext
 from .counts import unpivot_clip_counts, unpivot_result_counts
@@ -230,7 +231,7 @@ def append_mark_history(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
         "create_user",
         "modify_datetime",
         "modify_user",
-        F.lit(ctx.run_ts).cast("timestamp").alias("create_history_datetime"),
+        timestamp_literal(ctx.run_ts).alias("create_history_datetime"),
     )
 
 
@@ -276,7 +277,7 @@ def next_tags_and_marks(counts: DataFrame, ctx: ExpansionContext) -> tuple[DataF
             "checked_tag_id",
             "adipose_clip_status_id",
             F.col("new_count").alias("fish_count"),
-            F.lit(ctx.run_ts).cast("timestamp").alias("create_datetime"),
+            timestamp_literal(ctx.run_ts).alias("create_datetime"),
             F.lit(ctx.codes.run_user).alias("create_user"),
             F.lit(None).cast("timestamp").alias("modify_datetime"),
             F.lit(None).cast("string").alias("modify_user"),
