@@ -85,11 +85,16 @@ def shared_dir(spark: SparkSession) -> str:
     without one gets a private temporary folder, since there all tasks share
     one machine.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagflow-checkpoints-"))
-        path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        sc = None
+    if sc is not None:
+        path = sc.getCheckpointDir() or path
+        if not path and sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tagflow-checkpoints-"))
+            path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("No shared folder: set spark.checkpoint.dir or pass an output folder")
     return path

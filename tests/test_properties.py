@@ -60,3 +60,11 @@ def test_hot_stratum_and_many_copies_count_exactly(spark):
     for sid, (t1, t2, t3, t8) in got.items():
         assert (t1, t2, t3, t8) == (want[(sid, "R1")], want[(sid, "R2")], want[(sid, "R3")], want[(sid, "R8")])
     assert got["HOT"] == (600, 0, 0, 300) and got["C0"] == (0, 60, 1, 0)
+
+
+def test_scopes_as_dataframe_match_scopes_as_list(spark, two_scopes):
+    base, scopes = two_scopes
+    frame = spark.createDataFrame(scopes, "run_year int, fishery_code string, species_code string")
+    assert spark_rows(jobs.adjustment_change_set(spark, base, scopes=frame)) == spark_rows(
+        jobs.adjustment_change_set(spark, base, scopes=scopes)
+    )
