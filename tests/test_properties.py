@@ -68,3 +68,18 @@ def test_scopes_as_dataframe_match_scopes_as_list(spark, two_scopes):
     assert spark_rows(jobs.adjustment_change_set(spark, base, scopes=frame)) == spark_rows(
         jobs.adjustment_change_set(spark, base, scopes=scopes)
     )
+
+
+@pytest.mark.parametrize("name", ["recovery_counts", "adjustment_change_set", "sync_checked_marks", "pooled_factor_slice"])
+def test_partitioning_changes_nothing(spark, name):
+    base = data_dir("sf0.001")
+    before = spark_rows(getattr(jobs, name)(spark, base))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        after = spark_rows(getattr(jobs, name)(spark, base))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert before == after
