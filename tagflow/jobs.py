@@ -10,11 +10,12 @@ session's checkpoint directory when none is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import adjustments as adj
 from .operators import audit, counts, factors, pools, reconcile, scope, stored
 from .operators.context import ExpansionContext, Scopes
-from .sources.tables import Tables
+from .sources.tables import Tables, write_table
 
 
 def context(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> ExpansionContext:
@@ -111,10 +112,19 @@ def result_count_changes(spark: SparkSession, base: str, scopes: Scopes = None)
     return reconcile.result_count_changes(c, ctx.tables.recovery_result, ctx)
 
 
-def recount_results(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
-    """The next state of recovery_result after recounting the selected scopes."""
-    ctx, c = _counts(spark, base, scopes)
-    return reconcile.next_results(c, ctx.tables.recovery_result, ctx)
+def recount_results(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Recount the selected scopes and write the next recovery_result; returns it.
+
+    Also written: the per-stratum counts, the insert/update/delete change set
+    and the changed grid cells.
+    """
+    ctx = context(spark, base, scopes)
+    out = out or _scratch(spark, "results")
+    c = write_table(counts.stratum_fish_counts(ctx), out, "fish_counts")
+    stored_result = ctx.tables.recovery_result
+    write_table(reconcile.sync_results(c, stored_result, ctx), out, "result_changes")
+    write_table(reconcile.result_count_changes(c, stored_result, ctx), out, "result_count_changes")
+    return write_table(reconcile.next_results(c, stored_result, ctx), out, "recovery_result")
 
 
 # ------------------------------------------------------------ tags and marks
@@ -150,10 +160,17 @@ def append_mark_history(spark: SparkSession, base: str, scopes: Scopes = None, *
     return reconcile.append_mark_history(counts.stratum_fish_counts(ctx), ctx)
 
 
-def recount_clip_marks(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> DataFrame:
-    """Next-state marks, each with its tag's stratum and detected id."""
+def recount_clip_marks(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None, **kw) -> DataFrame:
+    """Recount clip statuses, write the next tag, mark and history tables; returns the marks with their tags."""
     ctx = context(spark, base, scopes, **kw)
-    tags, marks, _ = reconcile.next_tags_and_marks(counts.stratum_fish_counts(ctx), ctx)
+    out = out or _scratch(spark, "marks")
+    c = write_table(counts.stratum_fish_counts(ctx), out, "fish_counts")
+    write_table(reconcile.sync_checked_marks(c, ctx), out, "mark_changes")
+    tags, marks, history = reconcile.next_tags_and_marks(c, ctx)
+    appended = write_table(history, out, "history_appended")
+    write_table(ctx.tables.checked_mark_history.unionByName(appended), out, "checked_mark_history")
+    tags = write_table(tags, out, "checked_tag")
+    marks = write_table(marks, out, "checked_mark")
     return reconcile.marks_with_tags(marks, tags)
 
 
@@ -190,9 +207,13 @@ def purge_empty_results(spark: SparkSession, base: str, scopes: Scopes = None) -
     return stored.purge_empty_results(ctx.tables.recovery_result, ctx)
 
 
-def update_snout_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+def update_snout_counts(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write snout counts into the next strata table; returns the strata whose count changed."""
     ctx = context(spark, base, scopes)
-    return audit.snout_changes(ctx, ctx.tables.recovery_result)
+    out = out or _scratch(spark, "snouts")
+    changes = write_table(audit.snout_changes(ctx, ctx.tables.recovery_result), out, "snout_changes")
+    write_table(audit.apply_snout_counts(ctx.tables.expansion, changes), out, "expansion")
+    return changes
 
 
 # ------------------------------------------------------------ pools
@@ -214,8 +235,12 @@ def blocked_pool_scopes(spark: SparkSession, base: str, scopes: Scopes = None) -
     return pools.blocked_pool_scopes(context(spark, base, scopes))
 
 
-def refresh_pool_totals(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
-    return pools.refresh_pool_totals(context(spark, base, scopes))
+def refresh_pool_totals(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write the next pooled_expansion and the pool findings; returns the pools."""
+    ctx = context(spark, base, scopes)
+    out = out or _scratch(spark, "pools")
+    write_table(pools.check_pool_flag(ctx).unionByName(pools.check_missing_pool(ctx)), out, "pool_findings")
+    return write_table(pools.refresh_pool_totals(ctx), out, "pooled_expansion")
 
 
 # ------------------------------------------------------------ adjustments
@@ -261,16 +286,33 @@ def adjustment_change_set(spark: SparkSession, base: str, scopes: Scopes = None)
     return adj.public_change_set(adj.adjustment_change_set(ctx.tables.recovery_result, ctx))
 
 
-def sync_pool_adjustments(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+def sync_pool_adjustments(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write the next pooled_adjustment, its change set and floor findings; returns the table."""
     ctx = context(spark, base, scopes)
-    _, pooled, _ = adj.next_adjustment_tables(ctx.tables.recovery_result, ctx)
-    return pooled
+    out = out or _scratch(spark, "pool-adjustments")
+    changes = write_table(adj.adjustment_change_set(ctx.tables.recovery_result, ctx), out, "adjustment_changes")
+    floor = adj.check_adjustment_floor(ctx).filter(F.col("owner_kind") == F.lit(adj.POOL))
+    write_table(floor, out, "adjustment_findings")
+    nxt = adj.apply_adjustment_changes(
+        ctx.tables.pooled_adjustment, changes, adj.POOL, "pooled_expansion_id", "pooled_adjustment"
+    )
+    return write_table(nxt, out, "pooled_adjustment")
 
 
-def sync_stratum_adjustments(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+def sync_stratum_adjustments(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write the next expansion_adjustment; empty results removed; floor findings. Returns the table."""
     ctx = context(spark, base, scopes)
-    _, _, own = adj.next_adjustment_tables(ctx.tables.recovery_result, ctx)
-    return own
+    out = out or _scratch(spark, "stratum-adjustments")
+    result = ctx.tables.recovery_result
+    changes = write_table(adj.adjustment_change_set(result, ctx), out, "adjustment_changes")
+    floor = adj.check_adjustment_floor(ctx).filter(F.col("owner_kind") == F.lit(adj.STRATUM))
+    write_table(floor, out, "adjustment_findings")
+    purged = write_table(stored.purge_empty_results(result, ctx), out, "purged_results")
+    write_table(reconcile.remove_results(result, purged), out, "recovery_result")
+    nxt = adj.apply_adjustment_changes(
+        ctx.tables.expansion_adjustment, changes, adj.STRATUM, "expansion_id", "expansion_adjustment"
+    )
+    return write_table(nxt, out, "expansion_adjustment")
 
 
 # ------------------------------------------------------------ factors
@@ -297,11 +339,25 @@ def update_factors(spark: SparkSession, base: str, scopes: Scopes = None) -> Dat
     return factors.update_factors(computed, ctx)
 
 
-def update_expansion_factors(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
-    """Every stratum's id and factor after writing the computed factors."""
+def update_expansion_factors(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write the next strata table (every column) with computed factors and the factor findings.
+
+    Returns every stratum's id and factor as written.
+    """
     ctx = context(spark, base, scopes)
-    computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
-    return factors.apply_factors(ctx.tables.expansion, computed).select("id", "expansion_factor_qty")
+    out = out or _scratch(spark, "factors")
+    pe = ctx.tables.pooled_expansion
+    computed = write_table(
+        factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx)), out, "computed_factors"
+    )
+    findings = (
+        factors.check_pool_catch_sample(ctx, pe)
+        .unionByName(factors.check_pooled_awareness(ctx, pe))
+        .unionByName(factors.check_unpooled_has_pool_id(ctx))
+    )
+    write_table(findings, out, "factor_findings")
+    nxt = write_table(factors.apply_factors(ctx.tables.expansion, computed), out, "expansion")
+    return nxt.select("id", "expansion_factor_qty")
 
 
 def check_pool_catch_sample(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:

@@ -36,7 +36,7 @@ from ..codes import DEFAULT_CODES, CodeBook
 from ..operators import adjustments as adj
 from ..operators import audit, counts, factors, pools, reconcile, stored
 from ..operators.context import ExpansionContext, Scopes
-from ..sources.tables import Tables, read_table
+from ..sources.tables import PARTITIONED_TABLES, Tables, read_table, write_frame
 from .diff import history_inserts, table_changes
 
 STAGES = ("results", "marks", "pools", "adjustments", "strata", "audit")
@@ -52,7 +52,7 @@ FINAL_TABLES = {
     "expansion_adjustment": "adjustments",
     "expansion": "strata",
 }
-PARTITION_BY = {"expansion": ["run_year"]}
+PARTITION_BY = PARTITIONED_TABLES
 # The output each stage writes last; its presence marks the stage complete.
 LAST_OUTPUT = {
     "results": "fish_counts",
@@ -138,16 +138,7 @@ class ExpansionRun:
             return False
 
     def write(self, stage: str, name: str, df: DataFrame) -> None:
-        if name in PARTITION_BY:
-            # Range-partitioning on the partition columns and the id keeps
-            # tasks even and gives each task one or two partition folders,
-            # instead of one small file per task and folder.
-            cols = PARTITION_BY[name]
-            df.repartitionByRange(*cols, "id").write.mode("overwrite").partitionBy(*cols).parquet(
-                self.output_path(stage, name)
-            )
-        else:
-            df.write.mode("overwrite").parquet(self.output_path(stage, name))
+        write_frame(df, self.output_path(stage, name), PARTITION_BY.get(name))
 
     def read(self, stage: str, name: str) -> DataFrame:
         path = self.output_path(stage, name)

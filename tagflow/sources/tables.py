@@ -91,3 +91,33 @@ class Tables:
 
     def names(self) -> list[str]:
         return list(TABLE_NAMES)
+
+
+# Stored tables written partitioned, and by which columns.
+PARTITIONED_TABLES = {"expansion": ["run_year"]}
+
+
+def write_frame(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a frame as parquet, replacing what is at ``path``.
+
+    A partitioned write is range-partitioned on the partition columns and the
+    row id first: tasks stay even and each task writes one or two partition
+    folders, instead of one small file per task and folder.
+    """
+    if partition_by:
+        df.repartitionByRange(*partition_by, "id").write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
+def write_table(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write a next-state table (or any step output) to ``<base>/<name>.parquet`` and read it back.
+
+    Stored tables read back under their declared schema; the strata table is
+    written partitioned by ``run_year``.
+    """
+    path = table_path(base, name)
+    write_frame(df, path, PARTITIONED_TABLES.get(name))
+    if name in TABLE_NAMES:
+        return read_table(df.sparkSession, base, name)
+    return df.sparkSession.read.parquet(path)
