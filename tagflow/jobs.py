@@ -19,6 +19,7 @@ from .sources.tables import Tables, write_table
 
 
 def context(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> ExpansionContext:
+    """The tables under ``base`` with the scopes and code book a job works on."""
     return ExpansionContext(Tables.load(spark, base), scopes, **kw)
 
 
@@ -26,30 +27,37 @@ def context(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> Expa
 
 
 def scope_strata(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope strata with their run year, fishery code, species code and category."""
     return scope.scope_strata(context(spark, base, scopes))
 
 
 def expansion_candidates(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope strata of categories 1 and 2, the ones that get adjustments."""
     return scope.expansion_candidates(context(spark, base, scopes))
 
 
 def pooled_strata(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope strata marked as pooled by flag or by pool id."""
     return scope.pooled_strata(context(spark, base, scopes))
 
 
 def split_pooled(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Category 1 and 2 strata routed to the pooled or unpooled adjustment path by pool id."""
     return scope.split_pooled(context(spark, base, scopes))
 
 
 def adjustment_eligible(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Unpooled category 1 and 2 strata that pass the adjustment eligibility rule."""
     return scope.adjustment_eligible(context(spark, base, scopes))
 
 
 def factor_candidates(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope category 1 strata, the only ones that receive an expansion factor."""
     return scope.factor_candidates(context(spark, base, scopes))
 
 
 def classify_mark(spark: SparkSession, base: str) -> DataFrame:
+    """Each mark code with its adipose clip status (null when it has none)."""
     return counts.classify_mark(context(spark, base))
 
 
@@ -62,35 +70,42 @@ def _counts(spark, base, scopes):
 
 
 def recovery_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Distinct recovered fish of each in-scope stratum by lab result type."""
     _, c = _counts(spark, base, scopes)
     return counts.recovery_counts(c)
 
 
 def clip_status_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Distinct recovered fish of each in-scope stratum by adipose clip status."""
     _, c = _counts(spark, base, scopes)
     return counts.clip_status_counts(c)
 
 
 def mark_code_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Distinct recovered fish of each in-scope stratum per external mark code."""
     return counts.mark_code_counts(context(spark, base, scopes))
 
 
 def zero_tag_strata(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope strata none of whose fish carries a classified clip mark."""
     _, c = _counts(spark, base, scopes)
     return counts.zero_tag_strata(c)
 
 
 def unpivot_result_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Seven rows per in-scope stratum: its recount of each counted result type."""
     ctx, c = _counts(spark, base, scopes)
     return counts.unpivot_result_counts(c, ctx)
 
 
 def unpivot_clip_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Four clip-status rows per in-scope stratum with classified fish."""
     ctx, c = _counts(spark, base, scopes)
     return counts.unpivot_clip_counts(c, ctx)
 
 
 def expanded_tag_estimates(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Decoded tags per stratum and tag code, scaled by the stored factor."""
     return counts.expanded_tag_estimates(context(spark, base, scopes))
 
 
@@ -98,16 +113,19 @@ def expanded_tag_estimates(spark: SparkSession, base: str, scopes: Scopes = None
 
 
 def sync_results(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Insert, update and delete actions bringing stored result counts in line with the recount."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.sync_results(c, ctx.tables.recovery_result, ctx)
 
 
 def new_result_rows(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Positive recounted result cells that have no stored row."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.new_result_rows(c, ctx.tables.recovery_result, ctx)
 
 
 def result_count_changes(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Result grid cells of in-scope strata whose count changes in the recount."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.result_count_changes(c, ctx.tables.recovery_result, ctx)
 
@@ -131,31 +149,37 @@ def recount_results(spark: SparkSession, base: str, scopes: Scopes = None, out:
 
 
 def strata_needing_tag(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """In-scope strata with classified fish but no stored detected-tag row."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.strata_needing_tag(c, ctx)
 
 
 def insert_checked_tags(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """New detected-tag rows, with ids derived from the stratum, for strata that need one."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.insert_checked_tags(c, ctx)
 
 
 def delete_empty_tags(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Detected-tag rows and their marks removed because the stratum has no classified fish."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.delete_empty_tags(c, ctx)
 
 
 def resolve_tag_mark_ids(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Recounted clip-status counts with the stored tag and mark ids they update."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.resolve_tag_mark_ids(c, ctx)
 
 
 def sync_checked_marks(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Insert, update and delete actions on clip-status marks."""
     ctx, c = _counts(spark, base, scopes)
     return reconcile.sync_checked_marks(c, ctx)
 
 
 def append_mark_history(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> DataFrame:
+    """History rows for every stored mark the recount updates or deletes."""
     ctx = context(spark, base, scopes, **kw)
     return reconcile.append_mark_history(counts.stratum_fish_counts(ctx), ctx)
 
@@ -178,31 +202,37 @@ def recount_clip_marks(spark: SparkSession, base: str, scopes: Scopes = None, ou
 
 
 def result_grid(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Every in-scope stratum times every result type, with the stored count or 0."""
     ctx = context(spark, base, scopes)
     return stored.result_grid(ctx.tables.recovery_result, ctx)
 
 
 def snout_totals(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Each in-scope stratum's stored result counts summed over all types."""
     ctx = context(spark, base, scopes)
     return stored.snout_totals(ctx.tables.recovery_result, ctx)
 
 
 def pooled_result_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stored result counts summed by type over every stratum carrying each processed pool id."""
     ctx = context(spark, base, scopes)
     return stored.pooled_result_counts(ctx.tables.recovery_result, ctx)
 
 
 def stratum_result_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stored result counts by type of each unpooled category 1 or 2 stratum."""
     ctx = context(spark, base, scopes)
     return stored.stratum_result_counts(ctx.tables.recovery_result, ctx)
 
 
 def pool_members_without_results(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Members of processed pools that have no stored result row."""
     ctx = context(spark, base, scopes)
     return stored.pool_members_without_results(ctx.tables.recovery_result, ctx)
 
 
 def purge_empty_results(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stored result rows of unpooled strata whose seven counts sum to 0."""
     ctx = context(spark, base, scopes)
     return stored.purge_empty_results(ctx.tables.recovery_result, ctx)
 
@@ -220,18 +250,22 @@ def update_snout_counts(spark: SparkSession, base: str, scopes: Scopes = None, o
 
 
 def pool_totals(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Period span and catch and sample totals of each pool over its flagged in-scope members."""
     return pools.pool_totals(context(spark, base, scopes))
 
 
 def check_pool_flag(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: in-scope strata whose pool flag contradicts their pool id."""
     return pools.check_pool_flag(context(spark, base, scopes))
 
 
 def check_missing_pool(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: pools without a pool row, and pools whose strata span scopes."""
     return pools.check_missing_pool(context(spark, base, scopes))
 
 
 def blocked_pool_scopes(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Per scope: flag errors, missing pools and whether the pool refresh is blocked."""
     return pools.blocked_pool_scopes(context(spark, base, scopes))
 
 
@@ -252,36 +286,44 @@ def _adj(spark, base, scopes, code):
 
 
 def no_snout_adjustment(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """The no-snout adjustment of every processed pool and unpooled stratum."""
     return _adj(spark, base, scopes, "8")
 
 
 def lost_tag_adjustment(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """The lost-tag adjustment of every processed pool and unpooled stratum."""
     return _adj(spark, base, scopes, "3")
 
 
 def unreadable_adjustment(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """The unreadable-tag adjustment of every processed pool and unpooled stratum."""
     return _adj(spark, base, scopes, "4")
 
 
 def current_adjustments(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stored adjustment rows of the processed pools and unpooled strata."""
     return adj.current_adjustments(context(spark, base, scopes))
 
 
 def check_adjustment_floor(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: stored adjustments of processed owners below 1.000."""
     return adj.check_adjustment_floor(context(spark, base, scopes))
 
 
 def compare_adjustments(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Recomputed against stored adjustments of types 3, 4 and 8, per owner."""
     ctx = context(spark, base, scopes)
     return adj.compare_adjustments(ctx.tables.recovery_result, ctx)
 
 
 def purge_adjustments(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Stored adjustment rows removed because their owner has no losses or no results."""
     ctx = context(spark, base, scopes)
     return adj.purge_adjustments(ctx.tables.recovery_result, ctx)
 
 
 def adjustment_change_set(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Inserts, updates and deletes that bring both adjustment tables in line."""
     ctx = context(spark, base, scopes)
     return adj.public_change_set(adj.adjustment_change_set(ctx.tables.recovery_result, ctx))
 
@@ -319,21 +361,25 @@ def sync_stratum_adjustments(spark: SparkSession, base: str, scopes: Scopes = No
 
 
 def pooled_factor_inputs(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Pool catch, sample and pool adjustments of flagged pooled category 1 strata."""
     ctx = context(spark, base, scopes)
     return factors.pooled_factor_inputs(ctx, ctx.tables.pooled_expansion, ctx.tables.pooled_adjustment)
 
 
 def unpooled_factor_inputs(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Own catch, sample and adjustments of unflagged category 1 strata."""
     ctx = context(spark, base, scopes)
     return factors.unpooled_factor_inputs(ctx, ctx.tables.expansion_adjustment)
 
 
 def expansion_factor(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Expansion factors of in-scope category 1 strata from stored pools and adjustments."""
     ctx = context(spark, base, scopes)
     return factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
 
 
 def update_factors(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Category 1 strata whose computed factor differs from the stored one."""
     ctx = context(spark, base, scopes)
     computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
     return factors.update_factors(computed, ctx)
@@ -361,16 +407,19 @@ def update_expansion_factors(spark: SparkSession, base: str, scopes: Scopes = No
 
 
 def check_pool_catch_sample(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: pooled category 1 strata whose pool catch or sample cannot give a factor."""
     ctx = context(spark, base, scopes)
     return factors.check_pool_catch_sample(ctx, ctx.tables.pooled_expansion)
 
 
 def check_pooled_awareness(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: pooled category 1 strata that carry their own awareness."""
     ctx = context(spark, base, scopes)
     return factors.check_pooled_awareness(ctx, ctx.tables.pooled_expansion)
 
 
 def check_unpooled_has_pool_id(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Findings: unflagged category 1 strata that still carry a pool id."""
     return factors.check_unpooled_has_pool_id(context(spark, base, scopes))
 
 
@@ -389,10 +438,12 @@ def data_quality_findings(spark: SparkSession, base: str, scopes: Scopes = None)
 
 
 def unpooled_factor_slice(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Unpooled category 1 factors computed straight from recovered fish."""
     return factors.unpooled_factor_slice(context(spark, base, scopes))
 
 
 def pooled_factor_slice(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Pooled category 1 factors computed straight from recovered fish and member catch."""
     return factors.pooled_factor_slice(context(spark, base, scopes))
 
 
@@ -400,6 +451,7 @@ def pooled_factor_slice(spark: SparkSession, base: str, scopes: Scopes = None) -
 
 
 def strata_snapshot(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Each in-scope stratum's stored counts, factor, awareness and own adjustments."""
     return audit.strata_snapshot(context(spark, base, scopes))
 
 
