@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, mixing, url_filter
+from . import decontamination, fingerprints, language_id, line_dedup, mixing, url_filter
 
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
@@ -49,3 +49,19 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, predicted by profiles of four fifths of the labelled ones."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    out = language_id.held_out(F.col("doc_id"), 5, 0)
+    profiles = language_id.learn_profiles(docs.filter(~out))
+    found = language_id.identify(docs.select("doc_id", "text"), profiles)
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def repeated_line_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of every document, those dropped as repeats, and a digest of what is left."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)

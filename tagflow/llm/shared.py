@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ..plans.run import shared_dir
 
@@ -18,3 +19,19 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark).rstrip('/')}/llm-{name}-{uuid.uuid4().hex[:12]}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until the frame has no such column (in any case)."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def widened(frame: DataFrame, **fields: str) -> StructType:
+    """The frame's schema with fields added at its end."""
+    schema = StructType(list(frame.schema.fields))
+    for name, kind in fields.items():
+        schema.add(name, kind)
+    return schema

@@ -29,12 +29,24 @@ class Texts(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Words of a slice: byte ranges, 64-bit hashes, and ``row_at[i]``, the first word of row i."""
+    """Words of a slice: byte ranges, 64-bit hashes, and ``row_at[i]``, the first word of row i.
+
+    ``sums`` holds running sums from which the hash of any byte range follows.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     row_at: np.ndarray
+    sums: np.ndarray
+
+    def heads(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word, or of all of a shorter one."""
+        return _range_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
+
+    def tails(self, size: int) -> np.ndarray:
+        """Hashes of the last ``size`` bytes of each word, or of all of a shorter one."""
+        return _range_hashes(self.sums, np.maximum(self.ends - size, self.starts), self.ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
@@ -93,7 +105,7 @@ def split_words(texts: Texts) -> Words:
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
-        return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+        return Words(none, none, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(1, np.uint64))
     inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
     opens, closes = np.ones(n, bool), np.ones(n, bool)
     opens[1:] = ~inside[:-1]
@@ -103,11 +115,14 @@ def split_words(texts: Texts) -> Words:
     closes[edges - 1] = True
     starts = np.flatnonzero(inside & opens)
     ends = np.flatnonzero(inside & closes) + 1
-    powers, inverse = _tables(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _tables(n + 1)[0][:n], out=sums[1:])
+    return Words(starts, ends, _range_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
+
+
+def _range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    inverse = _tables(len(sums))[1]
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
