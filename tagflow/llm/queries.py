@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, language_id, line_dedup, mixing, url_filter
+from . import decontamination, fingerprints, html_text, language_id, line_dedup, mixing, toxicity, url_filter
 
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
@@ -65,3 +65,21 @@ def repeated_line_removal(spark: SparkSession, tables: str) -> DataFrame:
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return line_dedup.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, learnt from labels of four fifths of them."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    out = language_id.held_out(F.col("doc_id"), 5, 0)
+    labels = _table(spark, tables, "labels").select("doc_id", "toxic").filter(~out)
+    model = toxicity.learn_toxicity(docs.filter(~out), labels)
+    score = F.col("toxicity")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def page_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables, "pages").select("page_id", "url", "html")
+    found = html_text.extract_text(pages, html_text.learn_labeller(pages))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
