@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, html_text, language_id, line_dedup, mixing, toxicity, url_filter
+from . import decontamination, fingerprints, html_text, language_id, line_dedup, mixing, ngram_join, toxicity, url_filter
 
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
@@ -83,3 +83,9 @@ def page_text(spark: SparkSession, tables: str) -> DataFrame:
     pages = _table(spark, tables, "pages").select("page_id", "url", "html")
     found = html_text.extract_text(pages, html_text.learn_labeller(pages))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that share 85 % of their four-word shingles, directly or through others."""
+    found = ngram_join.near_duplicates(_table(spark, tables, "documents"), overlap=ngram_join.Overlap(width=4, percent=85))
+    return found.withColumnRenamed("id", "doc_id")
