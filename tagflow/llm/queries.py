@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, html_text, language_id, line_dedup, mixing, ngram_join, toxicity, url_filter
+from . import decontamination, fingerprints, html_text, language_id, language_model, line_dedup, mixing, ngram_join, toxicity, url_filter
 
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
@@ -89,3 +89,15 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that share 85 % of their four-word shingles, directly or through others."""
     found = ngram_join.near_duplicates(_table(spark, tables, "documents"), overlap=ngram_join.Overlap(width=4, percent=85))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probabilities of every document by a language model learnt from six sevenths of them."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    out = language_id.held_out(F.col("doc_id"), 7, 2)
+    training = docs.filter(~out)
+    vocabulary = language_model.count_words(training)
+    scored = language_model.score_texts(docs, vocabulary, language_model.learn_weights(training)).withColumnRenamed("id", "doc_id")
+    return scored.select(
+        "doc_id", out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
