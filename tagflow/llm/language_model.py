@@ -40,7 +40,7 @@ FEATURES = int(KINDS[-1]) + 1
 UPDATES, FOLDS, RATE = 4, 16, 0.4
 #: Words whose counts are sent to every task.
 FREQUENT = 1 << 17
-COUNT_AT_ONCE = 2_500_000
+COUNT_AT_ONCE = 1_000_000
 _BLOCK = 512
 _FIXED = 1024.0
 

@@ -36,11 +36,11 @@ from .shared import written
 from .textbytes import Texts, mix, shingles, slices, split_words
 
 #: Shingles of a group that one task looks through at once.
-GROUP = 3_000_000
+GROUP = 1_000_000
 #: Shingles in more than this share of documents count as common.
 COMMON_SHARE = 1e-3
 #: Shingles looked through at once for common ones, and how often one must occur there.
-LOOK, TIMES = 2_500_000, 4
+LOOK, TIMES = 1_500_000, 4
 
 
 class Overlap(NamedTuple):
@@ -114,7 +114,7 @@ def _deal(width: int, parts: int, heavy: np.ndarray):
                 for i, digest in enumerate(digests.tolist()):
                     fresh[i] = digest not in sent
                     sent.add(digest)
-                if len(sent) > 2_000_000:
+                if len(sent) > 200_000:
                     sent = set()
                 owner = np.repeat(np.arange(len(digests)), np.diff(at))
                 keep = fresh[owner]
