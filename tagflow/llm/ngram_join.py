@@ -11,8 +11,9 @@ much of a list must be looked at:
   of a given size are skipped as a block.
 * Each list has a leader, the entry furthest to the front, and the others are compared with
   it first. Members that link to the leader are in one component; what they share with
-  each other follows from what they share with the leader and needs no comparison. Only
-  entries that stay outside the leader's component are compared with the rest of the list.
+  each other needs no comparison. Entries that stay outside the leader's component are
+  compared with the rest of the list, unless what both share with the leader already shows
+  that they can't share enough with each other.
 
 So a group of copies costs about one comparison a copy, not one a pair, and no link
 between components is lost.
@@ -37,6 +38,8 @@ from .textbytes import Texts, mix, shingles, slices, split_words
 
 #: Shingles of a group that one task looks through at once.
 GROUP = 1_000_000
+#: The hash range has this many parts at least, so that tasks stay even.
+PARTS = 128
 #: Shingles in more than this share of documents count as common.
 COMMON_SHARE = 1e-3
 #: Shingles looked through at once for common ones, and how often one must occur there.
@@ -171,13 +174,13 @@ def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["digest", "size", "shingles"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, overlap: Overlap) -> DataFrame:
-    """Compare pairs (a, b) of sets; the linked ones."""
+def _compare(pairs: DataFrame, sets: DataFrame, overlap: Overlap) -> DataFrame:
+    """Compare pairs (a, b) of sets: adds ``common``, the shingles both have, and ``linked``."""
     left = sets.select(F.col("digest").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("shingles_a"))
     right = sets.select(F.col("digest").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("shingles_b"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    enough = 100 * common >= overlap.percent * (F.col("size_a") + F.col("size_b") - common)
-    return pairs.join(left, "a").join(right, "b").filter(enough).select("a", "b")
+    counted = pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+    enough = 100 * F.col("common") >= overlap.percent * (F.col("size_a") + F.col("size_b") - F.col("common"))
+    return counted.select("a", "b", "common", enough.alias("linked"))
 
 
 def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Overlap) -> DataFrame:
@@ -187,7 +190,7 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
     # No more than the mean set size divided by COMMON_SHARE.
     heavy = found.filter(F.col("n") >= max(TIMES, COMMON_SHARE * totals["docs"])).select("digest").toPandas()["digest"]
     heavy = np.sort(heavy.to_numpy(np.int64).view(np.uint64))
-    parts = int((totals["all"] or 0) // GROUP) + 1
+    parts = max(PARTS, int((totals["all"] or 0) // GROUP) + 1)
     dealt = docs.select(text_col).mapInArrow(_deal(overlap.width, parts, heavy), "part long, digest long, common boolean, shingles binary")
     shared = dealt.groupBy("part").applyInArrow(_shared_only, "digest long, found long, entries binary")
     sizes = measured.filter("size > 0").groupBy("digest").agg(F.first("size").alias("size"))
@@ -205,7 +208,7 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
     alone = F.col("size") - F.size("shingles")
     lists = (
         sets.select("digest", "size", alone.alias("alone"), F.posexplode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), overlap.prefix(F.col("size")) - alone).cast("int"))))
-        .select(F.col("col").alias("shingle"), "digest", "size", (F.col("size") - F.col("alone") - F.col("pos")).alias("rest"))
+        .select(F.col("col").alias("shingle"), "digest", "size", (F.col("size") - F.col("alone")).alias("shared"), (F.col("size") - F.col("alone") - F.col("pos")).alias("rest"))
     )
     leaders = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct((F.col("rest") / F.col("size")).alias("front"), "digest", "size", "rest")).alias("leader"))
     leaders = leaders.filter("n > 1").select("shingle", "leader")
@@ -216,7 +219,8 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
 
     first = lists.filter(F.col("digest") != F.col("leader.digest")).filter(possible(F.col("size"), F.col("rest"), F.col("leader.size"), F.col("leader.rest")))
     pairs = first.select(F.least("digest", "leader.digest").alias("a"), F.greatest("digest", "leader.digest").alias("b")).distinct()
-    links = written(_links(pairs, sets, overlap), "links")
+    compared = written(_compare(pairs, sets, overlap), "compared")
+    links = compared.filter("linked").select("a", "b")
 
     # What is not in its leader's component yet may still link with another member.
     joined = components(links)
@@ -224,20 +228,25 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
     placed = (
         lists.join(own, F.col("digest") == F.col("digest_"), "left")
         .join(lead, F.col("leader.digest") == F.col("leader_"), "left")
-        .select("shingle", "digest", "size", "rest", F.coalesce("component", "digest").alias("component"), F.coalesce("lead", "leader.digest").alias("lead"), F.col("leader.digest").alias("leader"))
+        .join(compared, (F.least("digest", "leader.digest") == F.col("a")) & (F.greatest("digest", "leader.digest") == F.col("b")), "left")
+        .select("shingle", "digest", "size", "rest", "shared", F.col("common").alias("led"), F.coalesce("component", "digest").alias("component"), F.coalesce("lead", "leader.digest").alias("lead"), F.col("leader.digest").alias("leader"))
     )
     # An entry that can't share enough even with the smallest set allowed is skipped.
     smallest = F.ceil(overlap.percent * F.col("size") / 100)
     placed = written(placed.filter(F.col("rest") >= overlap.least_common(F.col("size") + smallest)), "placed")
-    outside = placed.filter("component <> lead").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("digest", "size", "rest", "component")))
+    outside = placed.filter("component <> lead").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("digest", "size", "rest", "shared", "led", "component")))
+    # Both share at most this much within the leader and outside of it; null if one wasn't compared with it.
+    derived = F.least("led", "led_") + F.least(F.col("shared") - F.col("led"), F.col("shared_") - F.col("led_"))
+    derived = F.when(F.col("led").isNotNull() & F.col("led_").isNotNull(), derived)
     again = (
         outside.join(placed, "shingle")
         .filter("component <> component_ and digest <> leader")
         .filter(possible(F.col("size"), F.col("rest"), F.col("size_"), F.col("rest_")))
+        .filter(F.coalesce(derived >= overlap.least_common(F.col("size") + F.col("size_")), F.lit(True)))
         .select(F.least("digest", "digest_").alias("a"), F.greatest("digest", "digest_").alias("b"))
         .distinct()
     )
-    return links.unionByName(_links(again, sets, overlap))
+    return links.unionByName(_compare(again, sets, overlap).filter("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", overlap: Overlap = Overlap()) -> DataFrame:
