@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder of stored tables")
     run.add_argument("--out", required=True, help="run folder (resumed if it exists)")
     run.add_argument("--scope", action="append", type=_scope, help="run_year,fishery_code,species_code")
-    run.add_argument("--run-ts", default="2000-01-01 00:00:00", help="time stamped on history rows")
+    run.add_argument("--run-ts", help="time stamped on history rows (default: when the run first starts)")
     job = sub.add_parser("job", help="write the result of one job as parquet")
     job.add_argument("name", help="job name, e.g. expansion_factor")
     job.add_argument("--tables", required=True)
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
             args.tables,
             out=args.out,
             scopes=args.scope,
-            run_ts=dt.datetime.fromisoformat(args.run_ts),
+            run_ts=dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None,
         )
     else:
         getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)

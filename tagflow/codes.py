@@ -15,7 +15,7 @@ from dataclasses import dataclass
 # 4 unreadable, 7 discrepancy, 8 no snout, 9 blank wire. Codes 5 and 6 are other
 # lab outcomes that the recount leaves alone.
 COUNTED_RESULT_CODES = ("1", "2", "3", "4", "7", "8", "9")
-ALL_RESULT_CODES = ("1", "2", "3", "4", "5", "6", "7", "8", "9")
+
 # Result types that carry an adjustment: 8 no snout, 3 lost tag, 4 unreadable.
 ADJUSTMENT_RESULT_CODES = ("8", "3", "4")
 

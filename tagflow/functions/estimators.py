@@ -73,7 +73,8 @@ def expansion_factor(
     denominator is not above 0. The ratio is exact: adjustments and awareness
     are taken in thousandths, so the value in hundredths is
     ``A8*A3*A4*C / (10^4 * (1000*S + (C - S)*W))``. A ratio of 9999 or more is
-    9999.00 whatever it rounds to, which is decided without dividing.
+    9999.00 whatever it rounds to, which is decided without dividing. A numerator of
+    more than 38 digits is always far beyond that, whatever the denominator.
     """
     w = whole(F.coalesce(awareness, F.lit(0).cast(ADJUSTMENT_TYPE)) * F.lit(1000))
     a8_, a3_, a4_ = (F.coalesce(a, one()) for a in (adj8, adj3, adj4))
@@ -85,21 +86,10 @@ def expansion_factor(
     den = den_units * F.lit(10000)
     cap = F.lit(FACTOR_CAP).cast(FACTOR_TYPE)
     exact = units_to_decimal(half_even_quotient(num, den), 2, 6)
-    # Only reached when the numerator exceeds 38 digits: use doubles.
-    approx_ratio = (
-        a8_.cast("double") * a3_.cast("double") * a4_.cast("double") * catch.cast("double")
-    ) / (
-        sample.cast("double")
-        + (catch.cast("double") - sample.cast("double")) * (w.cast("double") / 1000.0)
-    )
-    approx = F.when(approx_ratio >= 9999.0, cap).otherwise(
-        F.bround(approx_ratio, 2).cast(FACTOR_TYPE)
-    )
     valid = (catch > 0) & (sample > 0) & (den_units > 0)
     return (
         F.when(~valid | valid.isNull(), F.lit(None).cast(FACTOR_TYPE))
-        .when(num.isNull(), approx)
-        .when(num >= den * F.lit(999900), cap)
+        .when(num.isNull() | (num >= den * F.lit(999900)), cap)
         .otherwise(exact)
     )
 
@@ -164,8 +154,6 @@ def add_expansion_factor(
             F.try_multiply(F.try_multiply(whole(a8 * F.lit(1000)), whole(a3 * F.lit(1000))), whole(a4 * F.lit(1000))),
             c,
         ).alias("_num"),
-        (a8.cast("double") * a3.cast("double") * a4.cast("double") * F.col(catch).cast("double")).alias("_num_d"),
-        (w.cast("double") / 1000.0).alias("_w_d"),
     )
     valid = (F.col(catch) > 0) & (F.col(sample) > 0) & (F.col("_den_units") > 0)
     step = step.select(
@@ -178,14 +166,9 @@ def add_expansion_factor(
     )
     step = step.select("*", exact_units.alias("_units"))
     cap = F.lit(FACTOR_CAP).cast(FACTOR_TYPE)
-    approx_ratio = F.col("_num_d") / (
-        F.col(sample).cast("double") + (F.col(catch).cast("double") - F.col(sample).cast("double")) * F.col("_w_d")
-    )
-    approx = F.when(approx_ratio >= 9999.0, cap).otherwise(F.bround(approx_ratio, 2).cast(FACTOR_TYPE))
     factor = (
         F.when(~F.col("_valid"), F.lit(None).cast(FACTOR_TYPE))
-        .when(F.col("_num").isNull(), approx)
-        .when(F.col("_num") >= F.col("_den") * F.lit(999900), cap)
+        .when(F.col("_num").isNull() | (F.col("_num") >= F.col("_den") * F.lit(999900)), cap)
         .otherwise(units_to_decimal(F.col("_units"), 2, 6))
     )
     return step.select(*keep, factor.alias(name))

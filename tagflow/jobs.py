@@ -9,6 +9,8 @@ session's checkpoint directory when none is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from .operators import audit, counts, factors, pools, reconcile, scope, stored
 from .operators.context import ExpansionContext, Scopes
 from .sources.tables import Tables, write_table
 
+# Time stamped on new rows unless a job is given another one.
+RUN_TS = dt.datetime(2000, 1, 1)
+
 
 def context(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> ExpansionContext:
     """The tables under ``base`` with the scopes and code book a job works on."""
@@ -464,11 +469,20 @@ def _run(spark, base, scopes=None, out=None, **kw):
     return run_expansion(spark, base, out=out, scopes=scopes, **kw)
 
 
-def expansion_run(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+def expansion_run(
+    spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None, run_ts: dt.datetime | None = RUN_TS
+) -> DataFrame:
     """Run the whole sequence for ``scopes``; returns the net change set of every table."""
     from .plans.run import run_outputs
 
-    return run_outputs(_run(spark, base, scopes, out), "changes")
+    return run_outputs(_run(spark, base, scopes, out, run_ts=run_ts), "changes")
+
+
+def run_change_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rows that a whole run over every scope inserts, updates and deletes in each stored table."""
+    from .plans.run import change_counts, run_outputs
+
+    return change_counts(run_outputs(_run(spark, base, None, out), "changes"))
 
 
 def backfill_all_scopes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -499,11 +513,11 @@ def publish_next_state(spark: SparkSession, base: str, scopes: Scopes = None, ou
     return published_manifest(_run(spark, base, scopes, out))
 
 
-def rerun_after_stop(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+def rerun_after_stop(spark: SparkSession, base: str, scopes: Scopes = None, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Stop a run midway, resume it, then run again on its output: the change set must be empty."""
     from .plans.publish import rerun_changes
 
-    return rerun_changes(spark, base, scopes)
+    return rerun_changes(spark, base, scopes, run_ts=run_ts)
 
 
 # ------------------------------------------------------------ loading and validation
@@ -522,11 +536,14 @@ def load_recovery_fish(spark: SparkSession, base: str, out: str | None = None) -
     return load(spark, base, out or _scratch(spark, "fish-load"))
 
 
-def quarantine_recovery_fish(spark: SparkSession, base: str) -> DataFrame:
-    """Fish rows that name no known stratum or result type, with the first failing reason."""
+def quarantine_recovery_fish(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the fish that name no known stratum or result type, with the first failing reason; returns them."""
     from .sources.loaders import quarantine_recovery_fish as quarantine
 
-    return quarantine(spark, base)
+    found = quarantine(spark, base)
+    path = f"{out or _scratch(spark, 'fish-quarantine')}/recovery_fish_quarantine.parquet"
+    found.write.mode("overwrite").parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def load_expansion_strata(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -581,3 +598,10 @@ def scope_factor_summary(spark: SparkSession, base: str, scopes: Scopes = None)
     ctx = context(spark, base, scopes)
     computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
     return factors.scope_factor_summary(ctx, computed)
+
+
+def pooled_tag_estimates(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Decoded tags per pool and tag code, scaled to the catch with the members' factors."""
+    ctx = context(spark, base, scopes)
+    computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
+    return counts.pooled_tag_estimates(ctx, factors.pooled_members(ctx), computed)

@@ -17,9 +17,6 @@ Scope = tuple[int, str, str]
 Scopes = Union[None, Iterable[Scope], DataFrame]
 
 SCOPE_DDL = "run_year int, fishery_code string, species_code string"
-# A scope list longer than this is joined as data rather than also turned into
-# a literal run_year filter for the scan.
-MAX_LITERAL_YEARS = 1000
 
 
 def scope_frame(spark: SparkSession, scopes: Iterable[Scope]) -> DataFrame:
@@ -74,8 +71,7 @@ class ExpansionContext:
         """Run years of a literal scope list, pushed to the scan as a filter."""
         if self.scopes is None or isinstance(self.scopes, DataFrame):
             return None
-        years = sorted({int(s[0]) for s in self.scopes})
-        return years if len(years) <= MAX_LITERAL_YEARS else None
+        return sorted({int(s[0]) for s in self.scopes})
 
     @cached_property
     def coded_strata(self) -> DataFrame:
@@ -113,6 +109,12 @@ class ExpansionContext:
             F.col("id").alias("result_type_id"), F.col("code").alias("type_code")
         )
 
+    @cached_property
+    def result_type_cells(self):
+        """Every row of result_type_lut as an array of (result_type_id, type_code), to explode."""
+        cells = F.collect_list(F.struct("result_type_id", "type_code"))
+        return self.result_types.agg(cells.alias("cells")).scalar()
+
     def category_in(self, *categories: str):
         return F.col("expansion_category_id").isin(list(categories))
 

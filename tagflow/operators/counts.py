@@ -49,14 +49,16 @@ def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = T
     """Fish rows reduced to id, stratum, type code and mark code/status.
 
     When the job has explicit scopes, fish of other strata are dropped first
-    with a semi-join, so a narrow run does not shuffle the whole table.
+    with a semi-join, so a narrow run does not shuffle the whole table. What is
+    left is dealt out by fish id right away: the join's own partitions would hold
+    all fish of a hot stratum, and Spark splits those only where a shuffle follows.
     """
     fish = fish.select("id", "expansion_id", "result_type_id", "external_mark_id").filter(
         F.col("expansion_id").isNotNull()
     )
     if restrict_to_scope and ctx.scopes is not None:
         ids = ctx.strata.select(F.col("id").alias("expansion_id"))
-        fish = fish.join(ids, "expansion_id", "left_semi")
+        fish = fish.join(ids, "expansion_id", "left_semi").repartition("id")
     typed = fish.join(ctx.result_types, "result_type_id", "left").join(
         mark_codes(ctx), "external_mark_id", "left"
     )
@@ -191,7 +193,7 @@ def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
         F.col("id").alias("expansion_id"), "expansion_factor_qty"
     )
     if ctx.scopes is not None:
-        fish = fish.join(strata.select("expansion_id"), "expansion_id", "left_semi")
+        fish = fish.join(strata.select("expansion_id"), "expansion_id", "left_semi").repartition("id")
     per_code = (
         fish.select("id", "expansion_id", "tag_code")
         .distinct()
@@ -227,7 +229,8 @@ def incremental_recount(ctx: ExpansionContext, cutoff=None) -> DataFrame:
         .distinct()
         .join(strata, "expansion_id", "left_semi")
     )
-    scoped = fish.join(touched, "expansion_id", "left_semi")
+    # Dealt out by fish id for the reason given in raw_fish.
+    scoped = fish.join(touched, "expansion_id", "left_semi").repartition("id")
     facts = distinct_fish(scoped, ctx, restrict_to_scope=False)
     counted = fish_counts_by_stratum(facts)
     return touched.join(counted, "expansion_id", "left").select(
@@ -258,3 +261,24 @@ def estimated_recoveries_by_tag_code(ctx: ExpansionContext) -> DataFrame:
             "unexpanded_count"
         ),
     )
+
+
+def pooled_tag_estimates(ctx: ExpansionContext, members: DataFrame, computed: DataFrame) -> DataFrame:
+    """Decoded tags per pool and tag code, scaled with the factors of the pool's members.
+
+    ``members`` are the pools' category 1 strata, ``computed`` their factors. The
+    estimate is null if a member with such tags has no factor.
+    """
+    fish = (
+        ctx.tables.recovery_fish.select("id", "expansion_id", "result_type_id", "tag_code")
+        .filter(F.col("tag_code").isNotNull() & F.col("expansion_id").isNotNull())
+        .join(ctx.result_types.filter(F.col("type_code") == F.lit("1")), "result_type_id", "left_semi")
+    )
+    per_member = fish.select("id", "expansion_id", "tag_code").distinct().groupBy("expansion_id", "tag_code").agg(F.count("*").alias("decoded"))
+    pools = members.select(F.col("id").alias("expansion_id"), "pooled_expansion_id").join(computed, "expansion_id", "left")
+    factor = F.col("expansion_factor_qty")
+    expanded = F.sum(F.col("decoded").cast("decimal(20,0)") * factor).cast("decimal(27,2)")
+    return per_member.join(pools, "expansion_id").groupBy("pooled_expansion_id", "tag_code").agg(
+        F.sum("decoded").alias("decoded_count"),
+        F.when(F.count_if(factor.isNull()) == 0, expanded).alias("estimated_count"),
+    )

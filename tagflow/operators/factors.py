@@ -42,6 +42,11 @@ def adjustments_wide(adjustments: DataFrame, owner_col: str, ctx: ExpansionConte
     )
 
 
+def pooled_members(ctx: ExpansionContext) -> DataFrame:
+    """In-scope category 1 strata flagged true that name a pool."""
+    return factor_strata(ctx).filter(F.coalesce(flag_true(), F.lit(False)) & F.col("pooled_expansion_id").isNotNull())
+
+
 def pooled_members_with_pool(ctx: ExpansionContext, pooled_expansion: DataFrame) -> DataFrame:
     """In-scope category 1 strata flagged true whose pool has a stored row, with that row."""
     pools = pooled_expansion.select(
@@ -196,7 +201,6 @@ def unpooled_factor_slice(ctx: ExpansionContext) -> DataFrame:
         F.col("id").alias("expansion_id"), "catch_count", "tag_checked_count", "awareness_qty"
     )
     fish = distinct_fish(ctx.tables.recovery_fish, ctx)
-    fish = fish.join(members.select("expansion_id"), "expansion_id", "left_semi")
     counts = fish_counts_by_stratum(fish)
     zero = F.lit(0).cast("bigint")
     joined = members.join(counts, "expansion_id", "left").select(
@@ -235,8 +239,6 @@ def pooled_factor_slice(ctx: ExpansionContext) -> DataFrame:
         .join(targets.select("pooled_expansion_id").distinct(), "pooled_expansion_id", "left_semi")
     )
     fish = distinct_fish(ctx.tables.recovery_fish, ctx, restrict_to_scope=False)
-    if ctx.scopes is not None:
-        fish = fish.join(carriers.select("expansion_id"), "expansion_id", "left_semi")
     per_stratum = fish_counts_by_stratum(fish)
     codes = ("1", "2", "3", "4", "7", "8", "9")
     pool_counts = (

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..codes import ALL_RESULT_CODES
 from ..functions.times import timestamp_literal
 from ..sources.schemas import columns_of
 from .context import ExpansionContext
@@ -81,9 +80,9 @@ def result_count_changes(counts: DataFrame, result: DataFrame, ctx: ExpansionCon
     strata = counts.select(
         "expansion_id",
         "expansion_category_id",
-        F.explode(F.array(*[F.lit(c) for c in ALL_RESULT_CODES])).alias("type_code"),
+        F.explode(ctx.result_type_cells).alias("cell"),
         *[F.col(f"t{c}") for c in ("1", "2", "3", "4", "7", "8", "9")],
-    ).join(ctx.result_types, "type_code")
+    ).select("*", "cell.*")
     stored = result.select(*KEY, "recovery_count")
     cells = strata.join(stored, KEY, "left")
     old = F.coalesce(F.col("recovery_count"), F.lit(0).cast("bigint"))
@@ -202,9 +201,13 @@ def mark_action() -> F.Column:
 
 
 def sync_checked_marks(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
-    """Insert, update and delete actions on the clip-status marks of classified strata."""
+    """Insert, update and delete actions on the clip-status marks of classified strata.
+
+    Only the four known clip statuses; ``changed_marks`` also removes stored marks of others.
+    """
     pairs = mark_pairs(counts, ctx).withColumn("action", mark_action())
-    return pairs.filter(F.col("action").isNotNull()).select(
+    known = F.col("adipose_clip_status_id").isin([ctx.codes.clip_status_id(s) for s in (1, 2, 3, 4)])
+    return pairs.filter(F.col("action").isNotNull() & known).select(
         "action", "expansion_id", "adipose_clip_status_id", "old_count", "new_count"
     )
 

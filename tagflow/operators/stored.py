@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..codes import ALL_RESULT_CODES, COUNTED_RESULT_CODES
+from ..codes import COUNTED_RESULT_CODES
 from .context import ExpansionContext
 from .counts import RESULT_COUNT_COLUMNS
 from .scope import candidate_strata, unpooled_candidates
@@ -90,16 +90,15 @@ def pool_members_without_results(result: DataFrame, ctx: ExpansionContext) -> Da
 def result_grid(result: DataFrame, ctx: ExpansionContext) -> DataFrame:
     """Every in-scope stratum times every result type, with the stored count or 0.
 
-    Each stratum is expanded to the nine codes of the code book by a generator
-    and matched to ``result_type_lut`` by code, so the grid is built without a
-    cartesian product.
+    Each stratum is expanded to the rows of ``result_type_lut``, which are read once
+    as an array, so the grid is built without a cartesian product.
     """
     strata = ctx.strata.select(F.col("id").alias("expansion_id"), "expansion_category_id")
     cells = strata.select(
         "expansion_id",
         "expansion_category_id",
-        F.explode(F.array(*[F.lit(c) for c in ALL_RESULT_CODES])).alias("type_code"),
-    ).join(ctx.result_types, "type_code")
+        F.explode(ctx.result_type_cells).alias("cell"),
+    ).select("expansion_id", "expansion_category_id", "cell.*")
     stored = result.select("expansion_id", "result_type_id", "recovery_count")
     return cells.join(stored, ["expansion_id", "result_type_id"], "left").select(
         "expansion_id",

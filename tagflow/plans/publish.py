@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def published_manifest(run: ExpansionRun) -> DataFrame:
 
 
 def rerun_changes(
-    spark: SparkSession, base: str, scopes: Scopes = None, stop_after: str = "pools"
+    spark: SparkSession, base: str, scopes: Scopes = None, stop_after: str = "pools", run_ts: dt.datetime = dt.datetime(2000, 1, 1)
 ) -> DataFrame:
     """Changes made by running again on a complete run's own output (empty by law).
 
@@ -39,11 +41,11 @@ def rerun_changes(
     """
     out = new_run_dir(spark, "first")
     try:
-        run_expansion(spark, base, out=out, scopes=scopes, stop_after=stop_after)
+        run_expansion(spark, base, out=out, scopes=scopes, stop_after=stop_after, run_ts=run_ts)
     except RunStopped:
         pass
-    first = run_expansion(spark, base, out=out, scopes=scopes)
+    first = run_expansion(spark, base, out=out, scopes=scopes, run_ts=run_ts)
     second = run_expansion(
-        spark, out=new_run_dir(spark, "again"), scopes=scopes, tables=first.next_tables()
+        spark, out=new_run_dir(spark, "again"), scopes=scopes, tables=first.next_tables(), run_ts=run_ts
     )
     return run_outputs(second, "changes")

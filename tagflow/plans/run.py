@@ -15,7 +15,8 @@ Stages run in the order the rules depend on each other:
 Every stage writes its outputs under the run folder and later stages read them
 back from there. That cuts the lineage at each stage (a lost executor only
 recomputes the current stage) and makes the run resumable: a stage whose
-completion marker exists is skipped, and since inserted ids derive from
+completion marker exists is skipped, if scopes, codes, tables and run time are
+the same (otherwise the run is refused), and since inserted ids derive from
 natural keys and the run time is a parameter, a resumed run writes the same
 tables as an uninterrupted one. Final tables go to ``<run>/tables/<name>.parquet``
 and a run is complete once the audit stage's last output exists.
@@ -53,15 +54,6 @@ FINAL_TABLES = {
     "expansion": "strata",
 }
 PARTITION_BY = PARTITIONED_TABLES
-# The output each stage writes last; its presence marks the stage complete.
-LAST_OUTPUT = {
-    "results": "fish_counts",
-    "marks": "checked_mark_history",
-    "pools": "blocked_scopes",
-    "adjustments": "adjustment_findings",
-    "strata": "factor_findings",
-    "audit": "findings",
-}
 ROW_KEYS = {
     "recovery_result": ["expansion_id", "result_type_id"],
     "checked_tag": ["id"],
@@ -125,17 +117,33 @@ class ExpansionRun:
         return f"{self.stage_dir(stage)}/{name}.parquet"
 
     def done(self, stage: str) -> bool:
-        """A stage is done once its last output is readable.
+        """A stage is done once its marker is readable, which is written after all its outputs."""
+        return self._stored(f"{self.stage_dir(stage)}/done.parquet") is not None
+
+    def mark_done(self, stage: str) -> None:
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.stage_dir(stage)}/done.parquet")
 
-        Outputs are written in a fixed order, and the file commit protocol
-        only moves a job's files into place when the whole job commits, so a
-        stage stopped midway never shows its last output.
-        """
+    def _stored(self, path: str):
+        """The first row of a table of the run, or None if it isn't written yet."""
         try:
-            self.spark.read.parquet(self.output_path(stage, LAST_OUTPUT[stage])).schema
-            return True
-        except AnalysisException:
-            return False
+            return self.spark.read.parquet(path).first()
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
+
+    def settle(self, settings: str, run_ts: dt.datetime | None) -> dt.datetime:
+        """Store what the run works on, or check that a resumed run works on the same; returns its time."""
+        path = f"{self.out.rstrip('/')}/settings.parquet"
+        stored = self._stored(path)
+        if stored is None:
+            run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
+            row = self.spark.createDataFrame([(settings, run_ts.isoformat())], "settings string, run_ts string")
+            row.coalesce(1).write.mode("overwrite").parquet(path)
+            return run_ts
+        if stored["settings"] != settings or run_ts not in (None, dt.datetime.fromisoformat(stored["run_ts"])):
+            raise ValueError(f"The run in {self.out} has other scopes, codes, tables or time: resume it with the same, or use a new folder")
+        return dt.datetime.fromisoformat(stored["run_ts"])
 
     def write(self, stage: str, name: str, df: DataFrame) -> None:
         write_frame(df, self.output_path(stage, name), PARTITION_BY.get(name))
@@ -162,7 +170,7 @@ def run_expansion(
     out: str | None = None,
     scopes: Scopes = None,
     codes: CodeBook = DEFAULT_CODES,
-    run_ts: dt.datetime = dt.datetime(2000, 1, 1),
+    run_ts: dt.datetime | None = dt.datetime(2000, 1, 1),
     stop_after: str | None = None,
     tables: Tables | None = None,
 ) -> ExpansionRun:
@@ -173,22 +181,32 @@ def run_expansion(
     are carried over unchanged. ``stop_after`` stops once that stage is
     written, as a job would stop if interrupted; calling again resumes.
     ``tables`` replaces ``base`` when the inputs are already open, for example
-    the next state of an earlier run.
+    the next state of an earlier run. ``run_ts`` stamps new rows; None takes the
+    current time when the run starts and the same one when it is resumed.
     """
     original = Tables.load(spark, base) if tables is None else tables
     run = ExpansionRun(spark, original, out or new_run_dir(spark))
+    run_ts = run.settle(f"{base}; {_scope_text(scopes)}; {codes}", run_ts)
     ctx0 = ExpansionContext(original, scopes, codes, run_ts)
 
     _run_stages(run, ctx0, stop_after)
     return run
 
 
+def _scope_text(scopes: Scopes) -> str:
+    """Tells one set of scopes from another."""
+    if isinstance(scopes, DataFrame):
+        keys = scopes.select("run_year", "fishery_code", "species_code").distinct()
+        row = keys.agg(F.count("*"), F.sum(F.xxhash64(*keys.columns).cast("decimal(38,0)"))).first()
+        return f"{row[0]} scopes {row[1]}"
+    return "all" if scopes is None else repr(sorted({(int(y), str(f), str(s)) for y, f, s in scopes}))
+
+
 def _run_stages(run: ExpansionRun, ctx0: ExpansionContext, stop_after: str | None) -> None:
     for stage in STAGES:
         if not run.done(stage):
             shared: list[DataFrame] = []
             outputs = _build_stage(stage, run, ctx0, shared)
-            assert list(outputs)[-1] == LAST_OUTPUT[stage]
             try:
                 _write_outputs(run, stage, outputs)
             finally:
@@ -199,9 +217,10 @@ def _run_stages(run: ExpansionRun, ctx0: ExpansionContext, stop_after: str | Non
 
 
 def _write_outputs(run: ExpansionRun, stage: str, outputs: dict[str, DataFrame]) -> None:
-    """Write a stage's outputs in order; the last one marks the stage complete."""
+    """Write a stage's outputs, and then its marker."""
     for name, df in outputs.items():
         run.write(stage, name, df)
+    run.mark_done(stage)
 
 
 def _build_stage(
@@ -222,11 +241,13 @@ def _build_stage(
     fish_counts = run.read("results", "fish_counts")
 
     if stage == "marks":
+        result_changes = reconcile.result_count_changes(fish_counts, t0.recovery_result, ctx0)
         tags, marks, history = reconcile.next_tags_and_marks(fish_counts, ctx0)
         history = keep(history)
         return {
             "checked_tag": tags,
             "checked_mark": marks,
+            "result_changes": result_changes,
             "history_appended": history,
             "checked_mark_history": t0.checked_mark_history.unionByName(history),
         }
@@ -284,6 +305,7 @@ def _build_stage(
         findings = (
             run.read("pools", "pool_findings")
             .unionByName(run.read("strata", "factor_findings"))
+            .unionByName(_floor_findings(run.read("adjustments", "adjustment_findings")))
             .distinct()
         )
         return {
@@ -316,6 +338,19 @@ def _adjustment_outputs(ctx: ExpansionContext, recounted: DataFrame, keep) -> di
     }
 
 
+def _floor_findings(found: DataFrame) -> DataFrame:
+    """Adjustments below 1.000 as findings; an owner has no scope of its own."""
+    owner = lambda kind: F.when(F.col("owner_kind") == F.lit(kind), F.col("owner_id"))
+    return found.select(
+        F.lit("adjustment_floor").alias("check"),
+        F.lit(None).cast("int").alias("run_year"),
+        F.lit(None).cast("string").alias("fishery_code"),
+        F.lit(None).cast("string").alias("species_code"),
+        owner(adj.STRATUM).alias("expansion_id"),
+        owner(adj.POOL).alias("pooled_expansion_id"),
+    )
+
+
 def run_outputs(run: ExpansionRun, name: str) -> DataFrame:
     """Read one audit output (changes, change_report, changed_strata, findings) of a run."""
     return run.read("audit", name)
@@ -324,3 +359,13 @@ def run_outputs(run: ExpansionRun, name: str) -> DataFrame:
 def change_summary(changes: DataFrame) -> DataFrame:
     """Rows changed per table and action."""
     return changes.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
+
+
+def change_counts(changes: DataFrame) -> DataFrame:
+    """Inserted, updated and deleted rows of every stored table, zeros included."""
+    tables = changes.sparkSession.createDataFrame([(name,) for name in FINAL_TABLES], "table_name string")
+    counted = changes.groupBy("table_name").agg(*[F.count_if(F.col("action") == F.lit(a)).alias(a) for a in ("insert", "update", "delete")])
+    count = lambda action, name: F.coalesce(F.col(action), F.lit(0).cast("bigint")).alias(name)
+    return tables.join(counted, "table_name", "left").select(
+        "table_name", count("insert", "inserted_count"), count("update", "updated_count"), count("delete", "deleted_count")
+    )

@@ -85,7 +85,7 @@ def load_recovery_fish(spark: SparkSession, base: str, out: str, fish: DataFrame
         quarantine.write.mode("overwrite").parquet(f"{out}/recovery_fish_quarantine.parquet")
     finally:
         checked.unpersist()
-    loaded = spark.read.parquet(f"{out}/recovery_fish.parquet")
+    loaded = spark.read.schema(clean.schema).parquet(f"{out}/recovery_fish.parquet")
     return loaded.select(*columns_of("recovery_fish"), F.col("run_year").cast("int"))
 
 
@@ -123,7 +123,7 @@ def load_expansion_strata(spark: SparkSession, base: str, out: str) -> DataFrame
     bad = checked.filter(F.col("reason").isNotNull()).select("id", "fishery_id", "species_id", "reason")
     good.write.mode("overwrite").partitionBy("run_year").parquet(f"{out}/expansion.parquet")
     bad.write.mode("overwrite").parquet(f"{out}/expansion_quarantine.parquet")
-    loaded = spark.read.parquet(f"{out}/expansion.parquet")
+    loaded = spark.read.schema(good.schema).parquet(f"{out}/expansion.parquet")
     return loaded.select(
         *[F.col(c).cast("int") if c == "run_year" else F.col(c) for c in columns_of("expansion")],
         "fishery_code",

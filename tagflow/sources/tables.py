@@ -41,7 +41,9 @@ def read_optional_table(spark: SparkSession, base: str, name: str) -> DataFrame:
         df = read_table(spark, base, name)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty_table(spark, name)
 
 

@@ -46,29 +46,15 @@ def fish_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-FISH_COLUMNS = "id string, expansion_id string, result_type_id string"
-
-
-def _drop_repeats_in_batch(batches):
-    """Drop repeated fish ids within each Arrow batch of one input partition."""
-    for pdf in batches:
-        yield pdf.drop_duplicates(subset="id")
-
-
 def streaming_counts(fish: DataFrame, result_type_lut: DataFrame) -> DataFrame:
     """Per-stratum result-type counts over distinct fish ids, as a streaming aggregate.
 
-    The state-store de-duplication shuffles every row to the task owning its
-    id, with no map-side step; if one fish were delivered a huge number of
-    times, one task would receive all the copies. Repeats are therefore first
-    dropped within each input batch on the map side (vectorised, per Arrow
-    batch), so at most a few copies per input partition reach the shuffle.
+    Repeats are dropped by the state store, by fish id, whatever batch they come in.
     """
     types = result_type_lut.select(F.col("id").alias("result_type_id"), F.col("code").alias("type_code"))
     distinct = (
         fish.select("id", "expansion_id", "result_type_id")
         .filter(F.col("expansion_id").isNotNull())
-        .mapInPandas(_drop_repeats_in_batch, FISH_COLUMNS)
         .dropDuplicates(["id"])
     )
     typed = distinct.join(types, "result_type_id", "left")
@@ -155,7 +141,11 @@ def run_count_stream(
 
 def current_counts(spark: SparkSession, base: str, out: str) -> DataFrame:
     """The latest counts per stratum from the changelog, for strata in the strata table."""
-    log = spark.read.parquet(f"{out}/counts")
+    schema = ", ".join(["expansion_id string", *(f"{c} bigint" for c in RESULT_COUNT_COLUMNS), "batch_id bigint"])
+    try:
+        log = spark.read.parquet(f"{out}/counts")
+    except AnalysisException:  # no fish has arrived yet
+        log = spark.createDataFrame([], schema)
     latest = log.groupBy("expansion_id").agg(
         F.max_by(F.struct(*RESULT_COUNT_COLUMNS), F.col("batch_id")).alias("_latest")
     ).select("expansion_id", "_latest.*")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
-from tagflow.plans.run import FINAL_TABLES, RunStopped, run_expansion, run_outputs
+from tagflow.plans.run import FINAL_TABLES, ExpansionRun, RunStopped, change_counts, run_expansion, run_outputs
 from tagflow.sources.tables import Tables, read_table
 
 from .conftest import data_dir
@@ -74,3 +75,28 @@ def test_strata_are_published_partitioned_by_run_year(spark, full_run):
     path = f"{full_run.tables_dir()}/expansion.parquet"
     assert spark.read.parquet(path).inputFiles()
     assert any("run_year=" in f for f in spark.read.parquet(path).inputFiles())
+
+
+def test_resume_with_other_scopes_or_time_is_refused(spark, base, scratch_dir):
+    out = os.path.join(scratch_dir, "settled")
+    with pytest.raises(RunStopped):
+        run_expansion(spark, base, out=out, scopes=[(2018, "45", "1")], stop_after="results")
+    with pytest.raises(ValueError):
+        run_expansion(spark, base, out=out, scopes=[(2018, "45", "1"), (2019, "45", "1")], stop_after="results")
+    with pytest.raises(ValueError):
+        run_expansion(spark, base, out=out, scopes=[(2018, "45", "1")], run_ts=dt.datetime(2024, 5, 1), stop_after="results")
+
+
+def test_stage_counts_as_done_only_with_its_marker(spark, base, scratch_dir):
+    out = os.path.join(scratch_dir, "unmarked")
+    run = ExpansionRun(spark, None, out)
+    spark.range(1).write.parquet(run.output_path("results", "fish_counts"))
+    assert not run.done("results")
+    run.mark_done("results")
+    assert run.done("results")
+
+
+def test_change_counts_name_every_table(full_run):
+    counts = {r["table_name"]: r for r in change_counts(run_outputs(full_run, "changes")).collect()}
+    assert set(counts) == set(FINAL_TABLES)
+    assert sum(r["inserted_count"] + r["updated_count"] + r["deleted_count"] for r in counts.values()) == run_outputs(full_run, "changes").count()
