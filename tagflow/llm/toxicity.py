@@ -133,9 +133,11 @@ def _train(lists: list[np.ndarray], toxic: np.ndarray, prior: float) -> Toxicity
             first += 0.1 * (gradient - first)
             second += 0.001 * (gradient**2 - second)
             weights -= RATE * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    # Put the even chance where it calls the expected share of unlabelled text toxic, or a little less.
+    # Put the even chance between the scores of the likeliest unlabelled texts, as many as the
+    # prior says are toxic, and of the others; taken a little to either side of that rank.
     totals = np.sort([weights[lists[i]].sum() + weights[-1] for i in others])
-    weights[-1] -= np.clip(totals[int((1 - 0.95 * prior) * (len(totals) - 1))] + 1e-6, -2, 2)
+    near = [totals[int(max(0, 1 - part * prior) * (len(totals) - 1))] for part in (0.8, 1.2)]
+    weights[-1] -= np.clip(np.mean(near), -4, 4)
     keep = np.flatnonzero(weights[:-1])
     if not len(keep):
         return ToxicityModel(np.zeros(1, np.int64), np.zeros(1), float(weights[-1]))
