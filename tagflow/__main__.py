@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     job = sub.add_parser("job", help="write the result of one job as parquet")
     job.add_argument("name", help="job name, e.g. expansion_factor")
     job.add_argument("--tables", required=True)
-    job.add_argument("--out", required=True)
+    job.add_argument("--out", required=True, help="new folder for the result")
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"tagflow-{args.command}").getOrCreate())
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
             run_ts=dt.datetime.fromisoformat(args.run_ts) if args.run_ts else None,
         )
     else:
-        getattr(jobs, args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        getattr(jobs, args.name)(spark, args.tables).write.parquet(args.out)
 
 
 if __name__ == "__main__":

@@ -4,7 +4,8 @@ Every job covers all run years, fisheries and species by default; pass
 ``scopes`` to narrow it. Jobs return lazy DataFrames; nothing runs until the
 caller writes or collects the result. Jobs that write (the whole run,
 loading, publishing) take an output folder, or use a fresh folder under the
-session's checkpoint directory when none is given.
+session's checkpoint directory when none is given. They never replace a table
+that is there already.
 """
 
 from __future__ import annotations
@@ -542,7 +543,7 @@ def quarantine_recovery_fish(spark: SparkSession, base: str, out: str | None = N
 
     found = quarantine(spark, base)
     path = f"{out or _scratch(spark, 'fish-quarantine')}/recovery_fish_quarantine.parquet"
-    found.write.mode("overwrite").parquet(path)
+    found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
 
 

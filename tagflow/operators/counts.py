@@ -45,6 +45,13 @@ def classify_mark(ctx: ExpansionContext) -> DataFrame:
     )
 
 
+def fish_of_scoped_years(ctx: ExpansionContext, fish: DataFrame) -> DataFrame:
+    """Fish of the scopes' years, if stored by run year: the scan skips the other years' folders."""
+    if ctx.scope_years is None or "run_year" not in fish.columns:
+        return fish
+    return fish.filter(F.col("run_year").isin(ctx.scope_years))
+
+
 def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True) -> DataFrame:
     """Fish rows reduced to id, stratum, type code and mark code/status.
 
@@ -53,6 +60,8 @@ def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = T
     left is dealt out by fish id right away: the join's own partitions would hold
     all fish of a hot stratum, and Spark splits those only where a shuffle follows.
     """
+    if restrict_to_scope:
+        fish = fish_of_scoped_years(ctx, fish)
     fish = fish.select("id", "expansion_id", "result_type_id", "external_mark_id").filter(
         F.col("expansion_id").isNotNull()
     )
@@ -185,7 +194,7 @@ def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
     ``estimated_count`` is ``decoded_count * expansion_factor_qty``, exact.
     """
     fish = (
-        ctx.tables.recovery_fish.select("id", "expansion_id", "result_type_id", "tag_code")
+        fish_of_scoped_years(ctx, ctx.tables.recovery_fish).select("id", "expansion_id", "result_type_id", "tag_code")
         .filter(F.col("tag_code").isNotNull() & F.col("expansion_id").isNotNull())
         .join(ctx.result_types.filter(F.col("type_code") == F.lit("1")), "result_type_id", "left_semi")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.context import Scopes
-from ..sources.tables import read_table
 from .run import FINAL_TABLES, ExpansionRun, RunStopped, new_run_dir, run_expansion, run_outputs
 
 
@@ -17,10 +16,10 @@ def published_manifest(run: ExpansionRun) -> DataFrame:
     if not run.complete():
         raise RuntimeError(f"run at {run.out} is not complete")
     parts = []
-    for name in FINAL_TABLES:
-        path = f"{run.tables_dir()}/{name}.parquet"
+    for name, stage in FINAL_TABLES.items():
+        path = run.output_path(stage, name)
         parts.append(
-            read_table(run.spark, run.tables_dir(), name)
+            run.read(stage, name)
             .agg(F.count("*").alias("row_count"))
             .select(F.lit(name).alias("table_name"), F.lit(path).alias("path"), "row_count")
         )

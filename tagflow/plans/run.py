@@ -18,8 +18,9 @@ recomputes the current stage) and makes the run resumable: a stage whose
 completion marker exists is skipped, if scopes, codes, tables and run time are
 the same (otherwise the run is refused), and since inserted ids derive from
 natural keys and the run time is a parameter, a resumed run writes the same
-tables as an uninterrupted one. Final tables go to ``<run>/tables/<name>.parquet``
-and a run is complete once the audit stage's last output exists.
+tables as an uninterrupted one. Each attempt at a stage writes to a folder of its
+own, so nothing is ever replaced. ``<run>/manifest.parquet`` lists the paths of the
+next-state tables and reports; it is written last, so readers never see part of a run.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ FINAL_TABLES = {
     "expansion_adjustment": "adjustments",
     "expansion": "strata",
 }
+REPORTS = ("changes", "change_report", "changed_strata", "findings")
 PARTITION_BY = PARTITIONED_TABLES
 ROW_KEYS = {
     "recovery_result": ["expansion_id", "result_type_id"],
@@ -104,24 +106,38 @@ class ExpansionRun:
     spark: SparkSession
     inputs: Tables
     out: str
+    _attempts: dict[str, str] = field(default_factory=dict, repr=False)
 
-    def stage_dir(self, stage: str) -> str:
-        return f"{self.out.rstrip('/')}/{stage}"
+    def path(self, name: str) -> str:
+        return f"{self.out.rstrip('/')}/{name}"
 
-    def tables_dir(self) -> str:
-        return f"{self.out.rstrip('/')}/tables"
+    def stage_dir(self, stage: str) -> str:
+        """The folder of the stage's finished attempt, or else of a new one."""
+        if stage not in self._attempts and not self.done(stage):
+            self._attempts[stage] = uuid.uuid4().hex[:12]
+        return self.path(f"{stage}/{self._attempts[stage]}")
 
     def output_path(self, stage: str, name: str) -> str:
-        if FINAL_TABLES.get(name) == stage:
-            return f"{self.tables_dir()}/{name}.parquet"
         return f"{self.stage_dir(stage)}/{name}.parquet"
 
     def done(self, stage: str) -> bool:
-        """A stage is done once its marker is readable, which is written after all its outputs."""
-        return self._stored(f"{self.stage_dir(stage)}/done.parquet") is not None
+        """A stage is done once an attempt's marker is readable, which is written after all its outputs."""
+        marker = self._stored(self.path(f"{stage}/*/done.parquet"))
+        if marker is not None:
+            self._attempts[stage] = marker["attempt"]
+        return marker is not None
 
     def mark_done(self, stage: str) -> None:
-        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.stage_dir(stage)}/done.parquet")
+        path = self.output_path(stage, "done")
+        self.spark.createDataFrame([(self._attempts[stage],)], "attempt string").coalesce(1).write.parquet(path)
+
+    def publish(self) -> None:
+        """List the next-state tables and reports of a complete run in its manifest."""
+        if self._stored(self.path("manifest.parquet")) is None:
+            outputs = FINAL_TABLES | dict.fromkeys(REPORTS, "audit")
+            rows = [(name, self.output_path(stage, name)) for name, stage in outputs.items()]
+            listed = self.spark.createDataFrame(rows, "table_name string, path string")
+            listed.coalesce(1).write.mode("append").parquet(self.path("manifest.parquet"))
 
     def _stored(self, path: str):
         """The first row of a table of the run, or None if it isn't written yet."""
@@ -134,12 +150,12 @@ class ExpansionRun:
 
     def settle(self, settings: str, run_ts: dt.datetime | None) -> dt.datetime:
         """Store what the run works on, or check that a resumed run works on the same; returns its time."""
-        path = f"{self.out.rstrip('/')}/settings.parquet"
+        path = self.path("settings.parquet")
         stored = self._stored(path)
         if stored is None:
             run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
             row = self.spark.createDataFrame([(settings, run_ts.isoformat())], "settings string, run_ts string")
-            row.coalesce(1).write.mode("overwrite").parquet(path)
+            row.coalesce(1).write.mode("append").parquet(path)
             return run_ts
         if stored["settings"] != settings or run_ts not in (None, dt.datetime.fromisoformat(stored["run_ts"])):
             raise ValueError(f"The run in {self.out} has other scopes, codes, tables or time: resume it with the same, or use a new folder")
@@ -157,7 +173,7 @@ class ExpansionRun:
 
     def next_tables(self) -> Tables:
         """The run's next-state tables, with fish and lookups as the run read them."""
-        frames = {name: read_table(self.spark, self.tables_dir(), name) for name in FINAL_TABLES}
+        frames = {name: self.read(stage, name) for name, stage in FINAL_TABLES.items()}
         return self.inputs.with_(**frames)
 
     def complete(self) -> bool:
@@ -190,6 +206,7 @@ def run_expansion(
     ctx0 = ExpansionContext(original, scopes, codes, run_ts)
 
     _run_stages(run, ctx0, stop_after)
+    run.publish()
     return run
 
 

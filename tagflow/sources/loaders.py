@@ -69,22 +69,21 @@ def load_recovery_fish(spark: SparkSession, base: str, out: str, fish: DataFrame
 
     ``fish`` defaults to the stored deliveries under ``base``, read with the
     declared schema. Outputs go to ``<out>/recovery_fish.parquet`` and
-    ``<out>/recovery_fish_quarantine.parquet``.
+    ``<out>/recovery_fish_quarantine.parquet``. The checked rows are written once,
+    to ``<out>/recovery_fish_checked.parquet``, and both are read from there: range
+    partitioning looks at its input twice, and executors may be lost in between.
     """
-    checked = _fish_checked(spark, base, fish).persist()
-    try:
-        clean = checked.filter(F.col("reason").isNull()).select(*columns_of("recovery_fish"), "run_year")
-        quarantine = checked.filter(F.col("reason").isNotNull()).select(
-            "id", "expansion_id", "result_type_id", "reason"
-        )
-        # Range-partitioning on (year, stratum, fish) gives even tasks even with a
-        # hot stratum, few files per year, and files sorted by stratum so later
-        # scans can skip row groups by expansion_id.
-        clean = clean.repartitionByRange("run_year", "expansion_id", "id")
-        clean.write.mode("overwrite").partitionBy("run_year").parquet(f"{out}/recovery_fish.parquet")
-        quarantine.write.mode("overwrite").parquet(f"{out}/recovery_fish_quarantine.parquet")
-    finally:
-        checked.unpersist()
+    checked = _fish_checked(spark, base, fish)
+    checked.write.parquet(f"{out}/recovery_fish_checked.parquet")
+    checked = spark.read.schema(checked.schema).parquet(f"{out}/recovery_fish_checked.parquet")
+    clean = checked.filter(F.col("reason").isNull()).select(*columns_of("recovery_fish"), "run_year")
+    quarantine = checked.filter(F.col("reason").isNotNull()).select("id", "expansion_id", "result_type_id", "reason")
+    # Range-partitioning on (year, stratum, fish) gives even tasks even with a
+    # hot stratum, few files per year, and files sorted by stratum so later
+    # scans can skip row groups by expansion_id.
+    clean = clean.repartitionByRange("run_year", "expansion_id", "id")
+    clean.write.partitionBy("run_year").parquet(f"{out}/recovery_fish.parquet")
+    quarantine.write.parquet(f"{out}/recovery_fish_quarantine.parquet")
     loaded = spark.read.schema(clean.schema).parquet(f"{out}/recovery_fish.parquet")
     return loaded.select(*columns_of("recovery_fish"), F.col("run_year").cast("int"))
 
@@ -121,8 +120,8 @@ def load_expansion_strata(spark: SparkSession, base: str, out: str) -> DataFrame
     checked = _strata_checked(spark, base)
     good = checked.filter(F.col("reason").isNull()).select(*columns_of("expansion"), "fishery_code", "species_code")
     bad = checked.filter(F.col("reason").isNotNull()).select("id", "fishery_id", "species_id", "reason")
-    good.write.mode("overwrite").partitionBy("run_year").parquet(f"{out}/expansion.parquet")
-    bad.write.mode("overwrite").parquet(f"{out}/expansion_quarantine.parquet")
+    good.write.partitionBy("run_year").parquet(f"{out}/expansion.parquet")
+    bad.write.parquet(f"{out}/expansion_quarantine.parquet")
     loaded = spark.read.schema(good.schema).parquet(f"{out}/expansion.parquet")
     return loaded.select(
         *[F.col(c).cast("int") if c == "run_year" else F.col(c) for c in columns_of("expansion")],

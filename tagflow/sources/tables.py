@@ -23,11 +23,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table under its declared schema.
 
     Column order follows the declared schema; a table written partitioned by
-    ``run_year`` (which Spark lists last) is put back in its usual layout.
+    ``run_year`` (which Spark lists last) is put back in its usual layout. Fish
+    have no run year of their own: where they are stored by it, it stays as a last
+    column, so that jobs can skip other years.
     """
     path = table_path(base, name)
     df = spark.read.schema(schema_of(name)).parquet(path)
     cols = columns_of(name)
+    if name == "recovery_fish" and "run_year" in df.columns:
+        cols = [*cols, "run_year"]
     return df if df.columns == cols else df.select(*cols)
 
 
@@ -100,16 +104,16 @@ PARTITIONED_TABLES = {"expansion": ["run_year"]}
 
 
 def write_frame(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a frame as parquet, replacing what is at ``path``.
+    """Write a frame as parquet to a new ``path``; one that exists is an error.
 
     A partitioned write is range-partitioned on the partition columns and the
     row id first: tasks stay even and each task writes one or two partition
     folders, instead of one small file per task and folder.
     """
     if partition_by:
-        df.repartitionByRange(*partition_by, "id").write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.repartitionByRange(*partition_by, "id").write.partitionBy(*partition_by).parquet(path)
     else:
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
 
 
 def write_table(df: DataFrame, base: str, name: str) -> DataFrame:

@@ -10,8 +10,8 @@ whose partial step per micro-batch collapses a hot stratum before the shuffle.
 
 Each micro-batch appends the strata whose counts changed to a changelog folder
 ``<out>/counts`` tagged with the batch id; the current counts are the latest
-row per stratum. Writes are idempotent per batch id, so a batch replayed after
-a failure replaces its own earlier output instead of duplicating it.
+row per stratum. A batch replayed after a failure appends the same rows under the
+same batch id once more, which leaves the latest row as it is.
 """
 
 from __future__ import annotations
@@ -101,12 +101,12 @@ def factors_from_counts(strata: DataFrame, counts: DataFrame | None) -> DataFram
 def _writer(out: str, strata: DataFrame | None):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{out}/counts/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("append").parquet(path)
         if strata is not None:
             # Refresh the factors of the strata whose counts changed in this batch.
-            changed = batch.sparkSession.read.parquet(path)
+            changed = batch.sparkSession.read.parquet(path).distinct()
             refreshed = factors_from_counts(strata.join(changed.select("expansion_id"), "expansion_id", "left_semi"), changed)
-            refreshed.write.mode("overwrite").parquet(f"{out}/factors/batch_id={batch_id}")
+            refreshed.write.mode("append").parquet(f"{out}/factors/batch_id={batch_id}")
 
     return write_batch
 

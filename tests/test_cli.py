@@ -16,4 +16,5 @@ def test_job_and_run_commands(spark, scratch_dir):
     assert spark.read.parquet(out).columns == ["expansion_id", "expansion_factor_qty"]
     run_out = os.path.join(scratch_dir, "cli-run")
     main(["run", "--tables", base, "--out", run_out, "--scope", "1995,41,1"])
-    assert spark.read.parquet(os.path.join(run_out, "audit", "findings.parquet")).columns[0] == "check"
+    listed = {r["table_name"]: r["path"] for r in spark.read.parquet(os.path.join(run_out, "manifest.parquet")).collect()}
+    assert spark.read.parquet(listed["findings"]).columns[0] == "check"

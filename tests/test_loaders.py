@@ -6,10 +6,13 @@ import os
 
 import pandas as pd
 
+from tagflow.operators.context import ExpansionContext
+from tagflow.operators.counts import expanded_tag_estimates, stratum_fish_counts
 from tagflow.sources.loaders import load_expansion_strata, load_recovery_fish, quarantine_recovery_fish
-from tagflow.sources.tables import read_table
+from tagflow.sources.tables import Tables, read_table
 
 from .conftest import data_dir
+from .helpers import spark_rows
 
 
 def test_load_recovery_fish_matches_brute_force(spark, scratch_dir):
@@ -39,6 +42,20 @@ def test_load_recovery_fish_matches_brute_force(spark, scratch_dir):
     assert any("run_year=" in f for f in spark.read.parquet(f"{out}/recovery_fish.parquet").inputFiles())
 
 
+def test_scoped_recount_skips_other_years_of_loaded_fish(spark, scratch_dir):
+    base = data_dir("sf0.001")
+    out = os.path.join(scratch_dir, "fish-by-year")
+    load_recovery_fish(spark, base, out)
+    stored = Tables.load(spark, base)
+    year, fishery, species = ExpansionContext(stored).strata.select("run_year", "fishery_code", "species_code").first()
+    by_year = stored.with_(recovery_fish=read_table(spark, out, "recovery_fish"))
+    for count in (stratum_fish_counts, expanded_tag_estimates):
+        pruned = count(ExpansionContext(by_year, scopes=[(year, fishery, species)]))
+        plan = pruned._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(run_year" in plan
+        assert spark_rows(pruned) == spark_rows(count(ExpansionContext(stored, scopes=[(year, fishery, species)])))
+
+
 def test_load_expansion_strata_keeps_text_as_stored(spark, scratch_dir):
     base = data_dir("odd")
     out = os.path.join(scratch_dir, "strata-load")

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tagflow.plans.run import FINAL_TABLES, ExpansionRun, RunStopped, change_counts, run_expansion, run_outputs
-from tagflow.sources.tables import Tables, read_table
+from tagflow.sources.tables import Tables
 
 from .conftest import data_dir
 from .helpers import spark_rows
@@ -25,7 +25,7 @@ def full_run(spark, base, scratch_dir):
 
 
 def _tables(run):
-    return {name: spark_rows(read_table(run.spark, run.tables_dir(), name)) for name in FINAL_TABLES}
+    return {name: spark_rows(getattr(run.next_tables(), name)) for name in FINAL_TABLES}
 
 
 @pytest.mark.parametrize("stop_after", ["marks", "adjustments"])
@@ -33,7 +33,10 @@ def test_resumed_run_writes_the_same_tables(spark, base, scratch_dir, full_run,
     out = os.path.join(scratch_dir, f"stopped-{stop_after}")
     with pytest.raises(RunStopped):
         run_expansion(spark, base, out=out, stop_after=stop_after)
+    assert not os.path.exists(f"{out}/manifest.parquet"), "a stopped run shows no tables"
     resumed = run_expansion(spark, base, out=out)
+    listed = {r.table_name: r.path for r in spark.read.parquet(f"{out}/manifest.parquet").collect()}
+    assert set(listed) > set(FINAL_TABLES) and all(os.path.isdir(path) for path in listed.values())
     assert _tables(resumed) == _tables(full_run)
 
 
@@ -72,7 +75,7 @@ def test_rows_outside_the_scope_are_untouched(spark, base, scratch_dir):
 
 
 def test_strata_are_published_partitioned_by_run_year(spark, full_run):
-    path = f"{full_run.tables_dir()}/expansion.parquet"
+    path = full_run.output_path("strata", "expansion")
     assert spark.read.parquet(path).inputFiles()
     assert any("run_year=" in f for f in spark.read.parquet(path).inputFiles())
 
@@ -92,8 +95,11 @@ def test_stage_counts_as_done_only_with_its_marker(spark, base, scratch_dir):
     run = ExpansionRun(spark, None, out)
     spark.range(1).write.parquet(run.output_path("results", "fish_counts"))
     assert not run.done("results")
-    run.mark_done("results")
-    assert run.done("results")
+    later = ExpansionRun(spark, None, out)
+    assert later.output_path("results", "fish_counts") != run.output_path("results", "fish_counts")
+    spark.range(2).write.parquet(later.output_path("results", "fish_counts"))
+    later.mark_done("results")
+    assert ExpansionRun(spark, None, out).read("results", "fish_counts").count() == 2
 
 
 def test_change_counts_name_every_table(full_run):
