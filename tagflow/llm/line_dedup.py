@@ -90,7 +90,8 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, documents: int =
         batch = lines.filter((F.lit(low is None) | (F.col("doc") > F.lit(low))) & (F.lit(high is None) | (F.col("doc") <= F.lit(high))))
         found = written(runs.add(batch.distinct()), "line-repeats")
         repeats = found if repeats is None else repeats.unionByName(found)
-    common = repeats.groupBy("line").count().filter(F.col("count") >= documents - 1).select("line")
+    # As a table of its own, its size is known and Spark can split the join at very common lines.
+    common = written(repeats.groupBy("line").count().filter(F.col("count") >= documents - 1).select("line"), "common-lines")
     return repeats.join(common, "line").groupBy("doc").agg(F.collect_list("line").alias("lines"))
 
 
