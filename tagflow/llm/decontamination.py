@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .shared import unused
+
 WINDOW = 13
 BROADCAST_WINDOWS = 500_000
 # Characters between words: all of ASCII but digits and lower-case letters; before lower-casing, but letters.
@@ -126,12 +128,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def cut_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents with every hit word cut out, together with the separators after it."""
     found = contamination(docs, benchmark, id_col, text_col, **options).filter("n_hit > 0").distinct()
-    found = found.select(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
-    same = docs[id_col].eqNullSafe(found["__id"]) & (F.xxhash64(docs[text_col]) == found["__hash"])
+    key, text_hash, spans = (unused(docs, name) for name in ("cut_id", "cut_hash", "cut_spans"))
+    found = found.select(F.col("id").alias(key), F.col("text_hash").alias(text_hash), F.col("spans").alias(spans))
+    same = docs[id_col].eqNullSafe(found[key]) & (F.xxhash64(docs[text_col]) == found[text_hash])
     kept = F.filter(
         F.regexp_extract_all(text_col, F.lit(f"[^{_APART_ANY_CASE}]+[{_APART_ANY_CASE}]*"), F.lit(0)),
-        lambda piece, i: ~F.exists("__spans", lambda s: (i + 1 >= s["at"]) & (i + 1 < s["at"] + s["length"])),
+        lambda piece, i: ~F.exists(spans, lambda s: (i + 1 >= s["at"]) & (i + 1 < s["at"] + s["length"])),
     )
     lead = F.regexp_extract(text_col, f"^[{_APART_ANY_CASE}]*", 0)
-    text = F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(F.concat(lead, F.array_join(kept, "")))
-    return docs.join(found, same, "left").withColumn(text_col, text).drop("__id", "__hash", "__spans")
+    text = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(F.concat(lead, F.array_join(kept, "")))
+    return docs.join(found, same, "left").withColumn(text_col, text).drop(key, text_hash, spans)
