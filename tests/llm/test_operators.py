@@ -167,6 +167,9 @@ def test_benchmark_passages(spark, docs):
     found = {r["id"]: (r["n_words"], r["n_hit"], r["items"]) for r in decontamination.contamination(some, items).collect()}
     assert found == {1: (17, 15, ["2"]), 2: (4, 3, ["1"]), 3: (0, 0, []), 4: (3, 0, [])}
     assert {r["doc_id"]: r["text"] for r in decontamination.cut_passages(some, items).collect()} == {1: "A b", 2: "four", 3: None, 4: "w1 w2 w3"}
+    clashing = some.selectExpr("*", "7 AS cut_id", "8 AS cut_hash", "9 AS Cut_Spans")
+    cut = decontamination.cut_passages(clashing, items)
+    assert cut.columns == clashing.columns and {tuple(r)[1:] for r in cut.filter("doc_id = 1").collect()} == {("A b", 7, 8, 9)}
     assert [r["doc_id"] for r in decontamination.drop_contaminated(some, items).orderBy("doc_id").collect()] == [3, 4]
     assert decontamination.drop_contaminated(docs, items).count() == docs.count()
 
