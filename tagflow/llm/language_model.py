@@ -10,9 +10,10 @@ class together count as one word.
 
 Words are counted over all training text by Spark. The weights start from the counts of
 features and classes over all training text and are corrected by gradient updates: each
-update's gradient is summed over tasks from one fold of the documents. Scoring is numpy on
-whole slices of text; the most frequent words' counts are sent to the tasks, and the other
-words of each document are joined with the table of counts.
+update's gradient is summed over tasks from its own fold of the documents, and together
+the folds are all documents. Scoring is numpy on whole slices of text; the most frequent
+words' counts are sent to the tasks, and the other words of each document are joined with
+the table of counts.
 
 Defined cases: a null or empty text is just an end; rows with the same id and text get the
 same scores.
@@ -37,7 +38,7 @@ WORD_BITS, SKIP_BITS = 13, 12
 #: First weight row of each feature kind, and the number of rows; the last row is for every text.
 KINDS = np.cumsum([0, 1 << WORD_BITS, CLASSES * CLASSES, 1 << SKIP_BITS, CLASSES])
 FEATURES = int(KINDS[-1]) + 1
-UPDATES, FOLDS, RATE = 4, 16, 0.4
+UPDATES, RATE = 4, 0.4
 #: Words whose counts are sent to every task.
 FREQUENT = 1 << 17
 COUNT_AT_ONCE = 1_000_000
@@ -210,16 +211,16 @@ def _expect_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], None
 
 
 def learn_weights(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", updates: int = UPDATES) -> np.ndarray:
-    """Weights of every feature and class."""
+    """Weights of every feature and class. Each document is in the gradient of one update."""
     seen = _sum_over_tasks(training, text_col, _count_features, 1)[0]
     share = (seen[-1] + 1) / (seen[-1].sum() + CLASSES)
     smoothed = (seen + 20 * share) / (seen.sum(1, keepdims=True) + 20)
     weights = np.log(smoothed / share) * 0.5
     weights[-1] = np.log(share)
-    fold = F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(FOLDS))
+    fold = F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(updates))
     for update in range(updates):
         weights = weights.astype(np.float32)
-        found, expected = _sum_over_tasks(training.filter(fold == update % FOLDS), text_col, _expect_features(weights), 2)
+        found, expected = _sum_over_tasks(training.filter(fold == update), text_col, _expect_features(weights), 2)
         # The gradient, scaled by how much text each weight acts on.
         weights = weights + RATE * np.clip((found - expected) / (expected + 5), -1, 2)
     return weights.astype(np.float32)

@@ -97,6 +97,20 @@ def test_language_model_counts_and_normalisation(docs):
     assert chances.shape == (1, language_model.CLASSES) and np.isfinite(chances).all()
 
 
+def test_every_document_enters_a_gradient(docs, monkeypatch):
+    read, add_up = [], language_model._sum_over_tasks
+
+    def noted(some, *rest):
+        read.append([r["doc_id"] for r in some.select("doc_id").collect()])
+        return add_up(some, *rest)
+
+    monkeypatch.setattr(language_model, "_sum_over_tasks", noted)
+    language_model.learn_weights(docs)
+    first, *updates = read
+    assert len(updates) == language_model.UPDATES
+    assert sorted(i for ids in updates for i in ids) == sorted(first) == sorted(rows_of(docs))
+
+
 def test_repeated_lines_stay_in_the_highest_document(docs):
     texts = rows_of(docs)
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower()
