@@ -3,10 +3,14 @@
 Rules name a host (with all its subdomains) and the start of a path; the longest that fits
 decides. Urls without a rule are judged by where they lie on their host. Paths are
 generalised segment by segment: a segment that makes up a fair share of the pages under
-its parent stays as it is, any other becomes a wildcard. Sibling templates whose shares of
-bad pages don't differ significantly are merged, and a template is rejected when the
-smoothed share of bad pages among its labelled ones is high. A template without labelled
-pages is never merged with others or rejected.
+its parent stays as it is, and so does a folder whose share of bad pages differs from its
+siblings'; any other becomes a wildcard. Sibling templates whose shares of bad pages don't
+differ significantly are merged, and a template is rejected when its smoothed share of bad
+pages is high. A template without labelled pages is never merged with others or rejected.
+
+Labelled pages speak for the unlabelled ones beside them only if the labels are a sample and
+the pages lie in one folder. Where rules give the labels, or a template lumps folders
+together, unlabelled pages count too, as bad by the prior share, and the template is judged alone.
 
 Defined cases: a null url, or one without ``://``, has an empty host and path, fits no
 rule and is allowed unless pages like it are labelled bad.
@@ -56,18 +60,40 @@ def longest_rule(host_col: Column, path_col: Column, rules: Sequence[Rule]) -> C
     return verdict
 
 
+def _noise(share: Column, n: Column) -> Column:
+    """Variance of a share found among n pages."""
+    return (share * (1 - share) + F.lit(0.25) / (n + 1)) / n
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
-    """Adds ``template`` to pages with ``host`` and ``path``: segments that are rare under their parent become ``*``."""
+    """Adds ``template`` to pages with ``host``, ``path`` and ``bad``.
+
+    Segments that are rare under their parent become ``*``, but for folders that are
+    better or worse than their siblings.
+    """
     parts = F.array_remove(F.split("path", "/"), "")
     out = pages.withColumn("segments", parts).withColumn("template", F.lit(""))
+    count, others = F.col("count"), F.nullif(F.col("all") - F.col("count"), F.lit(0))
+    many, fair = count >= LITERAL_PAGES, count >= LITERAL_SHARE * F.col("all")
+    share, beside = F.col("count_bad") / count, (F.col("all_bad") - F.col("count_bad")) / others
+    differs = F.abs(share - beside) > SAME_WITHIN * F.sqrt(_noise(share, count) + _noise(beside, others))
     for depth in range(DEPTH):
         segment = F.get("segments", F.lit(depth))
         out = out.withColumn("segment", segment)
-        seen = out.filter("segment is not null").groupBy("host", "template", "segment").count()
+        seen = (
+            out.filter("segment is not null")
+            .groupBy("host", "template", "segment")
+            .agg(
+                F.count(F.lit(1)).alias("count"),
+                F.count_if("bad").alias("count_bad"),
+                F.max(F.size("segments") > depth + 1).alias("folder"),
+            )
+        )
         parent = Window.partitionBy("host", "template")
         literal = (
             seen.withColumn("all", F.sum("count").over(parent))
-            .filter((F.col("count") >= LITERAL_PAGES) & (F.col("count") >= LITERAL_SHARE * F.col("all")))
+            .withColumn("all_bad", F.sum("count_bad").over(parent))
+            .filter((many & fair) | ((many | fair) & F.col("folder") & differs))
             .select("host", "template", "segment", F.lit(True).alias("literal"))
         )
         step = F.when(F.col("segment").isNull(), F.lit("")).otherwise(
@@ -78,27 +104,30 @@ def path_templates(pages: DataFrame) -> DataFrame:
     return out.withColumn("template", F.concat("template", deeper)).drop("segments", "segment")
 
 
-def judge_templates(pages: DataFrame) -> DataFrame:
+def judge_templates(pages: DataFrame, sampled: bool = True) -> DataFrame:
     """(host, template, pages, purity, reject) from pages with ``host``, ``template`` and ``bad`` (null: unlabelled).
 
     Siblings (same host and depth) are put in order of their share of bad pages; each joins
     the one before it unless the difference is significant. ``purity`` is the smoothed share
-    of good pages in the merged branch.
+    of good pages in the merged branch. ``sampled`` says that labels are a sample of the pages.
     """
     each = pages.groupBy("host", "template").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count("bad").alias("labelled"),
         F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"),
     )
+    lumped = F.col("template").contains("/*/") | F.col("template").endswith("/**")
+    unknown = F.when(lumped | F.lit(not sampled), F.col("pages") - F.col("labelled")).otherwise(0)
     each = each.withColumn("depth", F.regexp_count("template", F.lit("/"))).withColumn("share", F.col("bad") / F.nullif(F.col("labelled"), F.lit(0)))
-    siblings = Window.partitionBy("host", "depth", F.col("labelled") > 0).orderBy("share", "template")
+    each = each.withColumn("unknown", unknown).withColumn("merges", (F.col("labelled") > 0) & (F.col("unknown") == 0))
+    siblings = Window.partitionBy("host", "depth", "merges").orderBy("share", "template")
     share, before = F.col("share"), F.lag("share").over(siblings)
-    noise = lambda p, n: (p * (1 - p) + F.lit(0.25) / (n + 1)) / n
-    error = F.sqrt(noise(share, F.col("labelled")) + noise(before, F.lag("labelled").over(siblings)))
+    error = F.sqrt(_noise(share, F.col("labelled")) + _noise(before, F.lag("labelled").over(siblings)))
     apart = F.when(share - before <= SAME_WITHIN * error, 0).otherwise(1)
-    each = each.withColumn("apart", apart).withColumn("branch", F.when(F.col("labelled") > 0, F.sum("apart").over(siblings)))
+    each = each.withColumn("apart", apart).withColumn("branch", F.when(F.col("merges"), F.sum("apart").over(siblings)))
     branch = Window.partitionBy("host", "depth", F.coalesce(F.col("branch").cast("string"), F.col("template")))
-    bad = (F.sum("bad").over(branch) + PRIOR_BAD * PRIOR_PAGES) / (F.sum("labelled").over(branch) + PRIOR_PAGES)
+    weight = F.sum(F.col("labelled") + F.col("unknown")).over(branch) + PRIOR_PAGES
+    bad = (F.sum(F.col("bad") + PRIOR_BAD * F.col("unknown")).over(branch) + PRIOR_BAD * PRIOR_PAGES) / weight
     return each.withColumn("purity", 1 - bad).select("host", "template", "pages", "purity", (F.col("purity") <= 1 - REJECT_AT).alias("reject"))
 
 
@@ -112,6 +141,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], id_col: str = "page_id",
     own = own.select("id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "bad")
     own = own.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules))
     own = path_templates(own.withColumn("bad", F.coalesce("bad", F.col("ruled.verdict") == "block")))
-    judged = judge_templates(own).select("host", "template", "reject")
+    judged = judge_templates(own, sampled=bad_col is not None).select("host", "template", "reject")
     verdict = F.coalesce(F.col("ruled.verdict"), F.when(F.col("reject"), F.lit("block")).otherwise(F.lit("allow")))
     return own.join(judged, ["host", "template"], "left").select("id", "host", "path", F.col("ruled.rule").alias("rule"), verdict.alias("verdict"), "template")

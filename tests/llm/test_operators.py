@@ -154,6 +154,17 @@ def test_url_rules_and_templates(spark):
     assert all((r["verdict"] == "block") == bool(r["id"] % 2) for r in judged)
 
 
+def test_blocked_folders_leave_others_alone(spark):
+    large = [f"http://large.net/{folder}/{i}" for folder in ["fr", "es", *(f"s{k}" for k in range(28))] for i in range(4)]
+    small = [f"http://small.net/{x}" for x in ("fr/1", "fr/2", "fr/3", "es/4", "de/5", "en/6")]
+    deep = [f"http://deep.net/a/b/c/{x}" for x in ("bad/1", "bad/2", "bad/3", *(f"good/{i}" for i in range(9)))]
+    pages = spark.createDataFrame(list(enumerate(large + small + deep)), "page_id long, url string")
+    rules = [url_filter.Rule("net", path, "block") for path in ("/fr/", "/es/", "/a/b/c/bad/")]
+    judged = url_filter.judge_urls(pages, rules).collect()
+    assert len(judged) == pages.count()
+    assert all((r["verdict"] == "block") == (r["rule"] is not None) for r in judged)
+
+
 def test_html_keeps_the_article(spark):
     page = "<html><body><nav><a href=x>Menu {0}</a></nav><article><h1>Title &amp; {0}</h1><p>First\n part<br>here</p><p>More <b>text</b> {0}</p></article><footer>Foot {0}</footer>"
     pages = spark.createDataFrame([(i, page.format(i)) for i in range(60)] + [(60, None), (61, "")], "page_id long, html string")
