@@ -89,10 +89,11 @@ def path_templates(pages: DataFrame) -> DataFrame:
                 F.max(F.size("segments") > depth + 1).alias("folder"),
             )
         )
-        parent = Window.partitionBy("host", "template")
+        # Page names are nearly all distinct: they are added up where they are, and only segments that may stay are joined.
+        parents = seen.groupBy("host", "template").agg(F.sum("count").alias("all"), F.sum("count_bad").alias("all_bad"))
         literal = (
-            seen.withColumn("all", F.sum("count").over(parent))
-            .withColumn("all_bad", F.sum("count_bad").over(parent))
+            seen.filter(many | F.col("folder"))
+            .join(parents, ["host", "template"])
             .filter((many & fair) | ((many | fair) & F.col("folder") & differs))
             .select("host", "template", "segment", F.lit(True).alias("literal"))
         )

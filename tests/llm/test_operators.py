@@ -165,6 +165,13 @@ def test_blocked_folders_leave_others_alone(spark):
     assert all((r["verdict"] == "block") == (r["rule"] is not None) for r in judged)
 
 
+def test_page_names_of_a_host_are_not_gathered(spark):
+    pages = spark.range(10).selectExpr("'a.org' AS host", "concat('/en/', id) AS path", "false AS bad")
+    plan = url_filter.path_templates(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
+    assert {r["template"] for r in url_filter.path_templates(pages).collect()} == {"/en/*"}
+
+
 def test_html_keeps_the_article(spark):
     page = "<html><body><nav><a href=x>Menu {0}</a></nav><article><h1>Title &amp; {0}</h1><p>First\n part<br>here</p><p>More <b>text</b> {0}</p></article><footer>Foot {0}</footer>"
     pages = spark.createDataFrame([(i, page.format(i)) for i in range(60)] + [(60, None), (61, "")], "page_id long, html string")
