@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SMALLEST, NORMAL, LARGEST = 24, 64, 256
-STRICT, LOOSE = np.uint32(0x7F000000), np.uint32(0x1F000000)
+#: Chunk sizes in bytes, small enough that a text of one line has several chunks.
+SMALLEST, NORMAL, LARGEST = 6, 16, 64
+STRICT, LOOSE = np.uint32(0x1F000000), np.uint32(0x07000000)
 WINDOW = 32
 _GEAR = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 32, 256, dtype=np.uint32)
 _ENTRY = np.dtype([("digest", "<u4"), ("bytes", "<u4")])

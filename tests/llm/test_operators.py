@@ -64,6 +64,17 @@ def test_fingerprints_of_neighbours(docs):
     assert found[6]["near_next"] == 1.0 and found[4]["near_edited"] == pytest.approx(2 / 3, abs=0.05)
 
 
+def test_short_texts_keep_their_likeness():
+    found = []
+    for seed in range(200):
+        text = made_up_text(seed, 12)
+        edited = text[: len(text) - len(text) // 3] + made_up_text(seed + 1000, 12)[: len(text) // 3]
+        a, b = (fingerprints.decode(fingerprints.fingerprint(x)) for x in (text, edited))
+        assert len(text) < 100
+        found.append(fingerprints.likeness(a, b))
+    assert np.mean(found) > 0.4 and np.mean(np.array(found) == 0) < 0.05
+
+
 @pytest.mark.parametrize("overlap", [ngram_join.Overlap(), ngram_join.Overlap(4, 85)])
 def test_near_duplicates_match_all_pairs(docs, overlap):
     def shingle_set(text):
