@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import adjustments as adj
-from .operators import audit, counts, factors, pools, reconcile, scope, stored
+from .operators import audit, counts, factors, forecasts, pools, reconcile, scope, sport, stored, submission
 from .operators.context import ExpansionContext, Scopes
 from .sources.tables import Tables, write_table
 
@@ -70,20 +70,23 @@ def classify_mark(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ recounts from fish
 
 
-def _counts(spark, base, scopes):
+RESULTS, CLIPS = (counts.RESULT_FACT,), (counts.CLIP_FACT,)
+
+
+def _counts(spark, base, scopes, facts):
     ctx = context(spark, base, scopes)
-    return ctx, counts.stratum_fish_counts(ctx)
+    return ctx, counts.stratum_fish_counts(ctx, facts)
 
 
 def recovery_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Distinct recovered fish of each in-scope stratum by lab result type."""
-    _, c = _counts(spark, base, scopes)
+    _, c = _counts(spark, base, scopes, RESULTS)
     return counts.recovery_counts(c)
 
 
 def clip_status_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Distinct recovered fish of each in-scope stratum by adipose clip status."""
-    _, c = _counts(spark, base, scopes)
+    _, c = _counts(spark, base, scopes, CLIPS)
     return counts.clip_status_counts(c)
 
 
@@ -94,19 +97,19 @@ def mark_code_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> D
 
 def zero_tag_strata(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """In-scope strata none of whose fish carries a classified clip mark."""
-    _, c = _counts(spark, base, scopes)
+    _, c = _counts(spark, base, scopes, CLIPS)
     return counts.zero_tag_strata(c)
 
 
 def unpivot_result_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Seven rows per in-scope stratum: its recount of each counted result type."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, RESULTS)
     return counts.unpivot_result_counts(c, ctx)
 
 
 def unpivot_clip_counts(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Four clip-status rows per in-scope stratum with classified fish."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return counts.unpivot_clip_counts(c, ctx)
 
 
@@ -120,19 +123,19 @@ def expanded_tag_estimates(spark: SparkSession, base: str, scopes: Scopes = None
 
 def sync_results(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Insert, update and delete actions bringing stored result counts in line with the recount."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, RESULTS)
     return reconcile.sync_results(c, ctx.tables.recovery_result, ctx)
 
 
 def new_result_rows(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Positive recounted result cells that have no stored row."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, RESULTS)
     return reconcile.new_result_rows(c, ctx.tables.recovery_result, ctx)
 
 
 def result_count_changes(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Result grid cells of in-scope strata whose count changes in the recount."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, RESULTS)
     return reconcile.result_count_changes(c, ctx.tables.recovery_result, ctx)
 
 
@@ -144,7 +147,7 @@ def recount_results(spark: SparkSession, base: str, scopes: Scopes = None, out:
     """
     ctx = context(spark, base, scopes)
     out = out or _scratch(spark, "results")
-    c = write_table(counts.stratum_fish_counts(ctx), out, "fish_counts")
+    c = write_table(counts.stratum_fish_counts(ctx, RESULTS), out, "fish_counts")
     stored_result = ctx.tables.recovery_result
     write_table(reconcile.sync_results(c, stored_result, ctx), out, "result_changes")
     write_table(reconcile.result_count_changes(c, stored_result, ctx), out, "result_count_changes")
@@ -156,45 +159,45 @@ def recount_results(spark: SparkSession, base: str, scopes: Scopes = None, out:
 
 def strata_needing_tag(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """In-scope strata with classified fish but no stored detected-tag row."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return reconcile.strata_needing_tag(c, ctx)
 
 
 def insert_checked_tags(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """New detected-tag rows, with ids derived from the stratum, for strata that need one."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return reconcile.insert_checked_tags(c, ctx)
 
 
 def delete_empty_tags(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Detected-tag rows and their marks removed because the stratum has no classified fish."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return reconcile.delete_empty_tags(c, ctx)
 
 
 def resolve_tag_mark_ids(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Recounted clip-status counts with the stored tag and mark ids they update."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return reconcile.resolve_tag_mark_ids(c, ctx)
 
 
 def sync_checked_marks(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
     """Insert, update and delete actions on clip-status marks."""
-    ctx, c = _counts(spark, base, scopes)
+    ctx, c = _counts(spark, base, scopes, CLIPS)
     return reconcile.sync_checked_marks(c, ctx)
 
 
 def append_mark_history(spark: SparkSession, base: str, scopes: Scopes = None, **kw) -> DataFrame:
     """History rows for every stored mark the recount updates or deletes."""
     ctx = context(spark, base, scopes, **kw)
-    return reconcile.append_mark_history(counts.stratum_fish_counts(ctx), ctx)
+    return reconcile.append_mark_history(counts.stratum_fish_counts(ctx, CLIPS), ctx)
 
 
 def recount_clip_marks(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None, **kw) -> DataFrame:
     """Recount clip statuses, write the next tag, mark and history tables; returns the marks with their tags."""
     ctx = context(spark, base, scopes, **kw)
     out = out or _scratch(spark, "marks")
-    c = write_table(counts.stratum_fish_counts(ctx), out, "fish_counts")
+    c = write_table(counts.stratum_fish_counts(ctx, CLIPS), out, "fish_counts")
     write_table(reconcile.sync_checked_marks(c, ctx), out, "mark_changes")
     tags, marks, history = reconcile.next_tags_and_marks(c, ctx)
     appended = write_table(history, out, "history_appended")
@@ -606,3 +609,86 @@ def pooled_tag_estimates(spark: SparkSession, base: str, scopes: Scopes = None)
     ctx = context(spark, base, scopes)
     computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
     return counts.pooled_tag_estimates(ctx, factors.pooled_members(ctx), computed)
+
+
+# ------------------------------------------------------------ sport fisheries
+
+
+def sport_awareness(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Share of the unsampled catch's tags that anglers handed in, per scope with voluntary strata."""
+    ctx, c = _counts(spark, base, scopes, RESULTS)
+    return sport.scope_awareness(ctx, c)
+
+
+def sport_expansion_run(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Derive awareness, adjustments and factors of sport fisheries; returns them per stratum.
+
+    Also written: the next ``expansion`` and ``expansion_adjustment``, in which all other
+    strata are as stored.
+    """
+    ctx = context(spark, base, scopes)
+    out = out or _scratch(spark, "sport")
+    c = write_table(counts.stratum_fish_counts(ctx, RESULTS), out, "fish_counts")
+    computed = write_table(sport.sport_factors(ctx, c), out, "sport_factors")
+    changes = write_table(sport.sport_adjustment_changes(ctx, computed), out, "adjustment_changes")
+    nxt = adj.apply_adjustment_changes(
+        ctx.tables.expansion_adjustment, changes, adj.STRATUM, "expansion_id", "expansion_adjustment"
+    )
+    write_table(nxt, out, "expansion_adjustment")
+    strata = computed.select("expansion_id", "awareness_qty", "expansion_factor_qty")
+    write_table(factors.apply_factors(ctx.tables.expansion, strata), out, "expansion")
+    return computed
+
+
+# ------------------------------------------------------------ submission and forecasts
+
+
+def coastwide_submission(spark: SparkSession, base: str, scopes: Scopes = None, out: str | None = None) -> DataFrame:
+    """Write the recovery records and the catch and sample records of a submission; returns the former."""
+    ctx = context(spark, base, scopes)
+    out = out or _scratch(spark, "submission")
+    write_table(submission.catch_sample_records(ctx), out, "catch_sample_records")
+    return write_table(submission.recovery_records(ctx), out, "recovery_records")
+
+
+def submission_changes(
+    spark: SparkSession, base: str, cutoff: dt.datetime | str = counts.DEFAULT_CUTOFF, out: str | None = None
+) -> DataFrame:
+    """Recovery records added or changed since the submission made at ``cutoff``.
+
+    Written in full as ``recovery_records``, with the catch and sample records they refer to.
+    """
+    ctx = context(spark, base)
+    out = out or _scratch(spark, "submission-changes")
+    computed = factors.computed_factors(ctx, *factors.stored_factor_inputs(ctx))
+    changed = write_table(submission.changed_records(ctx, computed, cutoff), out, "recovery_records")
+    strata = submission.catch_sample_records(ctx).join(changed.select("catch_sample_id"), "catch_sample_id", "left_semi")
+    write_table(strata, out, "catch_sample_records")
+    return changed.select(
+        "recovery_id", "catch_sample_id", "action", "old_estimated_number", F.col("estimated_number").alias("new_estimated_number")
+    )
+
+
+def estimate_precision(spark: SparkSession, base: str, scopes: Scopes = None) -> DataFrame:
+    """Estimated catch per scope and tag code, with its standard error."""
+    return forecasts.estimate_precision(context(spark, base, scopes))
+
+
+def outstanding_recoveries(spark: SparkSession, base: str, last_year: int = 2023) -> DataFrame:
+    """Fish entered by the end of ``last_year`` per species and run year, and how many to expect in the end."""
+    return forecasts.outstanding_recoveries(context(spark, base), last_year)
+
+
+def season_impact_estimate(
+    spark: SparkSession, base: str, plan: DataFrame | None = None, out: str | None = None
+) -> DataFrame:
+    """Fish of each tag code that a planned catch would take, from the recoveries of earlier years.
+
+    ``plan`` has fishery_code, species_code, time_period_type_id, time_period_number and
+    planned_catch; without one, the latest season's catch stands in. Planned cells that no
+    earlier year can speak for are written as ``cells_without_base``.
+    """
+    ctx = context(spark, base)
+    plan = forecasts.latest_season(ctx) if plan is None else plan
+    write_table(forecasts.cells_without_base(ctx, plan), out or _scratch(spark, "season-impact"), "cells_without_base")
+    return forecasts.season_impact(ctx, plan)

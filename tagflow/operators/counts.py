@@ -12,6 +12,8 @@ collapses the hot stratum to one row per task before the final shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ CLIP_COUNT_COLUMNS = [
     "undeterminable_count",
 ]
 
+# What a recount can tell of a fish. A job names those it needs, and reads no others.
+RESULT_FACT, MARK_FACT, CLIP_FACT = "type_code", "mark_code", "clip_status"
+ALL_FACTS = (RESULT_FACT, CLIP_FACT)
+
 
 def mark_codes(ctx: ExpansionContext) -> DataFrame:
     """mark_lut as (external_mark_id, mark_code, clip_status)."""
@@ -52,29 +58,39 @@ def fish_of_scoped_years(ctx: ExpansionContext, fish: DataFrame) -> DataFrame:
     return fish.filter(F.col("run_year").isin(ctx.scope_years))
 
 
-def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True) -> DataFrame:
-    """Fish rows reduced to id, stratum, type code and mark code/status.
+def fish_of_strata(fish: DataFrame, strata: DataFrame) -> DataFrame:
+    """Fish of the given strata (``expansion_id``), dealt out evenly by fish id.
+
+    The join's own partitions would hold all fish of a hot stratum, and Spark splits
+    those only where a shuffle follows.
+    """
+    return fish.join(strata.select("expansion_id"), "expansion_id", "left_semi").repartition("id")
+
+
+def raw_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True, facts: tuple = ALL_FACTS) -> DataFrame:
+    """Fish rows reduced to id, stratum and the facts asked for (any of ``type_code``,
+    ``mark_code`` and ``clip_status``); fish without any of them are left out.
 
     When the job has explicit scopes, fish of other strata are dropped first
-    with a semi-join, so a narrow run does not shuffle the whole table. What is
-    left is dealt out by fish id right away: the join's own partitions would hold
-    all fish of a hot stratum, and Spark splits those only where a shuffle follows.
+    with a semi-join, so a narrow run does not shuffle the whole table.
     """
+    lookups = {}
+    if RESULT_FACT in facts:
+        lookups["result_type_id"] = ctx.result_types
+    if set(facts) - {RESULT_FACT}:
+        lookups["external_mark_id"] = mark_codes(ctx)
     if restrict_to_scope:
         fish = fish_of_scoped_years(ctx, fish)
-    fish = fish.select("id", "expansion_id", "result_type_id", "external_mark_id").filter(
-        F.col("expansion_id").isNotNull()
-    )
+    fish = fish.select("id", "expansion_id", *lookups).filter(F.col("expansion_id").isNotNull())
     if restrict_to_scope and ctx.scopes is not None:
-        ids = ctx.strata.select(F.col("id").alias("expansion_id"))
-        fish = fish.join(ids, "expansion_id", "left_semi").repartition("id")
-    typed = fish.join(ctx.result_types, "result_type_id", "left").join(
-        mark_codes(ctx), "external_mark_id", "left"
-    )
-    return typed.select("id", "expansion_id", "type_code", "mark_code", "clip_status")
+        fish = fish_of_strata(fish, ctx.strata.select(F.col("id").alias("expansion_id")))
+    for key, lookup in lookups.items():
+        fish = fish.join(lookup, key, "left")
+    known = reduce(lambda x, y: x | y, [F.col(c).isNotNull() for c in facts])
+    return fish.filter(known).select("id", "expansion_id", *facts)
 
 
-def distinct_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True) -> DataFrame:
+def distinct_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: bool = True, facts: tuple = ALL_FACTS) -> DataFrame:
     """One row per fish id: repeated deliveries are exact copies and count once.
 
     Copies agree in every column, so grouping on all the kept columns is the
@@ -82,38 +98,40 @@ def distinct_fish(fish: DataFrame, ctx: ExpansionContext, restrict_to_scope: boo
     map-side partial step (no sort), and the id in the key spreads the
     shuffle evenly.
     """
-    return raw_fish(fish, ctx, restrict_to_scope).distinct()
-
-
-def count_exprs() -> list:
-    """The eleven per-stratum counts, as one set of conditional aggregates."""
-    exprs = [
-        F.count_if(F.col("type_code") == F.lit(code)).alias(f"t{code}")
-        for code in COUNTED_RESULT_CODES
-    ]
-    exprs += [
-        F.count_if(F.col("clip_status") == F.lit(status)).alias(name)
-        for status, name in enumerate(CLIP_COUNT_COLUMNS, start=1)
-    ]
+    return raw_fish(fish, ctx, restrict_to_scope, facts).distinct()
+
+
+def count_exprs(facts: tuple = ALL_FACTS) -> list:
+    """The per-stratum counts of the given facts, as one set of conditional aggregates."""
+    exprs = []
+    if RESULT_FACT in facts:
+        exprs += [F.count_if(F.col("type_code") == F.lit(code)).alias(f"t{code}") for code in COUNTED_RESULT_CODES]
+    if CLIP_FACT in facts:
+        exprs += [
+            F.count_if(F.col("clip_status") == F.lit(status)).alias(name)
+            for status, name in enumerate(CLIP_COUNT_COLUMNS, start=1)
+        ]
     return exprs
 
 
 def fish_counts_by_stratum(facts: DataFrame) -> DataFrame:
     """Counts per expansion_id over distinct fish (only strata that have fish)."""
-    return facts.groupBy("expansion_id").agg(*count_exprs())
+    return facts.groupBy("expansion_id").agg(*count_exprs(tuple(facts.columns)))
 
 
-def stratum_fish_counts(ctx: ExpansionContext) -> DataFrame:
-    """Every in-scope stratum with its seven result counts and four clip counts.
+def stratum_fish_counts(ctx: ExpansionContext, facts: tuple = ALL_FACTS) -> DataFrame:
+    """Every in-scope stratum with its seven result counts and four clip counts, or those of ``facts``.
 
     Strata without fish get zeros; fish of unknown strata are dropped by the join.
     ``total_count`` is the number of fish with a classified clip mark.
     """
-    counts = fish_counts_by_stratum(distinct_fish(ctx.tables.recovery_fish, ctx))
+    counts = fish_counts_by_stratum(distinct_fish(ctx.tables.recovery_fish, ctx, facts=facts))
     strata = ctx.strata.select(F.col("id").alias("expansion_id"), "expansion_category_id")
     joined = strata.join(counts, "expansion_id", "left")
-    cols = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in RESULT_COUNT_COLUMNS + CLIP_COUNT_COLUMNS]
+    cols = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in counts.columns if c != "expansion_id"]
     out = joined.select("expansion_id", "expansion_category_id", *cols)
+    if CLIP_FACT not in facts:
+        return out
     total = sum((F.col(c) for c in CLIP_COUNT_COLUMNS[1:]), F.col(CLIP_COUNT_COLUMNS[0]))
     return out.withColumn("total_count", total)
 
@@ -139,7 +157,7 @@ def mark_code_counts(ctx: ExpansionContext) -> DataFrame:
     Fish with a null or unknown mark id are left out; a stratum without any
     matched fish gets one row with a null code and count 0.
     """
-    facts = distinct_fish(ctx.tables.recovery_fish, ctx).filter(F.col("mark_code").isNotNull())
+    facts = distinct_fish(ctx.tables.recovery_fish, ctx, facts=(MARK_FACT,))
     per_code = facts.groupBy("expansion_id", "mark_code").agg(F.count("*").alias("fish_count"))
     strata = ctx.strata.select(F.col("id").alias("expansion_id"))
     joined = strata.join(per_code, "expansion_id", "left")
@@ -188,28 +206,36 @@ def unpivot_clip_counts(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
     )
 
 
-def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
-    """Decoded tags per tag code, scaled to the catch with the stored factor.
+def decoded_tags(ctx: ExpansionContext) -> DataFrame:
+    """Distinct decoded fish per stratum and tag code, as ``decoded_count``.
 
-    ``estimated_count`` is ``decoded_count * expansion_factor_qty``, exact.
+    With explicit scopes only the fish of their strata are counted. A stratum's
+    fish collapse to a row per tag code in each task before they are shuffled by stratum.
     """
     fish = (
         fish_of_scoped_years(ctx, ctx.tables.recovery_fish).select("id", "expansion_id", "result_type_id", "tag_code")
         .filter(F.col("tag_code").isNotNull() & F.col("expansion_id").isNotNull())
         .join(ctx.result_types.filter(F.col("type_code") == F.lit("1")), "result_type_id", "left_semi")
     )
-    strata = ctx.strata.filter(ctx.category_1).select(
-        F.col("id").alias("expansion_id"), "expansion_factor_qty"
-    )
     if ctx.scopes is not None:
-        fish = fish.join(strata.select("expansion_id"), "expansion_id", "left_semi").repartition("id")
-    per_code = (
+        fish = fish_of_strata(fish, ctx.strata.select(F.col("id").alias("expansion_id")))
+    return (
         fish.select("id", "expansion_id", "tag_code")
         .distinct()
         .groupBy("expansion_id", "tag_code")
         .agg(F.count("*").alias("decoded_count"))
     )
-    return per_code.join(strata, "expansion_id").select(
+
+
+def expanded_tag_estimates(ctx: ExpansionContext) -> DataFrame:
+    """Decoded tags per tag code, scaled to the catch with the stored factor.
+
+    ``estimated_count`` is ``decoded_count * expansion_factor_qty``, exact.
+    """
+    strata = ctx.strata.filter(ctx.category_1).select(
+        F.col("id").alias("expansion_id"), "expansion_factor_qty"
+    )
+    return decoded_tags(ctx).join(strata, "expansion_id").select(
         "expansion_id",
         "tag_code",
         "decoded_count",
@@ -238,9 +264,7 @@ def incremental_recount(ctx: ExpansionContext, cutoff=None) -> DataFrame:
         .distinct()
         .join(strata, "expansion_id", "left_semi")
     )
-    # Dealt out by fish id for the reason given in raw_fish.
-    scoped = fish.join(touched, "expansion_id", "left_semi").repartition("id")
-    facts = distinct_fish(scoped, ctx, restrict_to_scope=False)
+    facts = distinct_fish(fish_of_strata(fish, touched), ctx, restrict_to_scope=False, facts=(RESULT_FACT,))
     counted = fish_counts_by_stratum(facts)
     return touched.join(counted, "expansion_id", "left").select(
         "expansion_id",
@@ -278,16 +302,10 @@ def pooled_tag_estimates(ctx: ExpansionContext, members: DataFrame, computed: Da
     ``members`` are the pools' category 1 strata, ``computed`` their factors. The
     estimate is null if a member with such tags has no factor.
     """
-    fish = (
-        ctx.tables.recovery_fish.select("id", "expansion_id", "result_type_id", "tag_code")
-        .filter(F.col("tag_code").isNotNull() & F.col("expansion_id").isNotNull())
-        .join(ctx.result_types.filter(F.col("type_code") == F.lit("1")), "result_type_id", "left_semi")
-    )
-    per_member = fish.select("id", "expansion_id", "tag_code").distinct().groupBy("expansion_id", "tag_code").agg(F.count("*").alias("decoded"))
     pools = members.select(F.col("id").alias("expansion_id"), "pooled_expansion_id").join(computed, "expansion_id", "left")
     factor = F.col("expansion_factor_qty")
-    expanded = F.sum(F.col("decoded").cast("decimal(20,0)") * factor).cast("decimal(27,2)")
-    return per_member.join(pools, "expansion_id").groupBy("pooled_expansion_id", "tag_code").agg(
-        F.sum("decoded").alias("decoded_count"),
+    expanded = F.sum(F.col("decoded_count").cast("decimal(20,0)") * factor).cast("decimal(27,2)")
+    return decoded_tags(ctx).join(pools, "expansion_id").groupBy("pooled_expansion_id", "tag_code").agg(
+        F.sum("decoded_count").alias("decoded_count"),
         F.when(F.count_if(factor.isNull()) == 0, expanded).alias("estimated_count"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.estimators import add_adjustments, add_expansion_factor
 from .context import ExpansionContext
-from .counts import distinct_fish, fish_counts_by_stratum
+from .counts import RESULT_FACT, distinct_fish, fish_counts_by_stratum, fish_of_strata
 from .pools import SCOPE, flag_false, flag_true
 from .scope import factor_strata
 
@@ -149,12 +149,14 @@ def update_factors(factors: DataFrame, ctx: ExpansionContext) -> DataFrame:
 
 
 def apply_factors(expansion: DataFrame, factors: DataFrame) -> DataFrame:
-    """The strata table with computed factors written in; other rows and columns unchanged."""
-    new = factors.select(F.col("expansion_id").alias("id"), F.col("expansion_factor_qty").alias("_f"), F.lit(True).alias("_hit"))
+    """The strata table with computed columns (the factor, and any others given) written in.
+
+    Strata without a row in ``factors``, and all other columns, are unchanged.
+    """
+    columns = [c for c in factors.columns if c != "expansion_id"]
+    new = factors.select(F.col("expansion_id").alias("id"), *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
     cols = [
-        F.when(F.col("_hit"), F.col("_f")).otherwise(F.col(c)).alias(c)
-        if c == "expansion_factor_qty"
-        else F.col(c)
+        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
         for c in expansion.columns
     ]
     return expansion.join(new, "id", "left").select(*cols)
@@ -200,7 +202,7 @@ def unpooled_factor_slice(ctx: ExpansionContext) -> DataFrame:
     members = unpooled_members(ctx).select(
         F.col("id").alias("expansion_id"), "catch_count", "tag_checked_count", "awareness_qty"
     )
-    fish = distinct_fish(ctx.tables.recovery_fish, ctx)
+    fish = distinct_fish(ctx.tables.recovery_fish, ctx, facts=(RESULT_FACT,))
     counts = fish_counts_by_stratum(fish)
     zero = F.lit(0).cast("bigint")
     joined = members.join(counts, "expansion_id", "left").select(
@@ -238,8 +240,10 @@ def pooled_factor_slice(ctx: ExpansionContext) -> DataFrame:
         .filter(F.col("pooled_expansion_id").isNotNull())
         .join(targets.select("pooled_expansion_id").distinct(), "pooled_expansion_id", "left_semi")
     )
-    fish = distinct_fish(ctx.tables.recovery_fish, ctx, restrict_to_scope=False)
-    per_stratum = fish_counts_by_stratum(fish)
+    fish = ctx.tables.recovery_fish
+    if ctx.scopes is not None:
+        fish = fish_of_strata(fish, carriers)
+    per_stratum = fish_counts_by_stratum(distinct_fish(fish, ctx, restrict_to_scope=False, facts=(RESULT_FACT,)))
     codes = ("1", "2", "3", "4", "7", "8", "9")
     pool_counts = (
         carriers.join(per_stratum, "expansion_id")
