@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, fingerprints, html_text, language_id, language_model, line_dedup, mixing, ngram_join, toxicity, url_filter
+from . import byte_bpe, decontamination, fingerprints, html_text, language_id, language_model, line_dedup, mixing, ngram_join, toxicity, url_filter
 
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
@@ -101,3 +103,16 @@ def text_log_probabilities(spark: SparkSession, tables: str) -> DataFrame:
     return scored.select(
         "doc_id", out.alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def token_ids(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to.
+
+    ``ranks`` is a vocabulary's rank file, by default the one for many languages in TOKENIZER_DIR.
+    """
+    words = byte_bpe.read_vocabulary(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode(_table(spark, tables, "documents").select("doc_id", "text"), words).drop("text")
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    return byte_bpe.decode(encoded, words).select(
+        "doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from ..plans.run import shared_dir
 
@@ -29,7 +29,7 @@ def unused(frame: DataFrame, name: str) -> str:
     return name
 
 
-def widened(frame: DataFrame, **fields: str) -> StructType:
+def widened(frame: DataFrame, **fields: str | DataType) -> StructType:
     """The frame's schema with fields added at its end."""
     schema = StructType(list(frame.schema.fields))
     for name, kind in fields.items():

@@ -42,11 +42,11 @@ class Words(NamedTuple):
 
     def heads(self, size: int) -> np.ndarray:
         """Hashes of the first ``size`` bytes of each word, or of all of a shorter one."""
-        return _range_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
+        return range_hashes(self.sums, self.starts, np.minimum(self.starts + size, self.ends))
 
     def tails(self, size: int) -> np.ndarray:
         """Hashes of the last ``size`` bytes of each word, or of all of a shorter one."""
-        return _range_hashes(self.sums, np.maximum(self.ends - size, self.starts), self.ends)
+        return range_hashes(self.sums, np.maximum(self.ends - size, self.starts), self.ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
@@ -61,14 +61,14 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
-    """Cut a string column into slices of rows; a null is an empty text."""
+    """Cut a string or binary column into slices of rows; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(pa.scalar(b"", column.type))
     if not len(column):
         return
-    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    kind = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
     _, at, body = column.buffers()
     offsets = np.frombuffer(at, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(body, np.uint8) if body is not None else np.zeros(0, np.uint8)
@@ -115,12 +115,19 @@ def split_words(texts: Texts) -> Words:
     closes[edges - 1] = True
     starts = np.flatnonzero(inside & opens)
     ends = np.flatnonzero(inside & closes) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _tables(n + 1)[0][:n], out=sums[1:])
-    return Words(starts, ends, _range_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
+    sums = running_sums(data)
+    return Words(starts, ends, range_hashes(sums, starts, ends), np.searchsorted(starts, offsets), sums)
 
 
-def _range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the first bytes, from which ``range_hashes`` tells the hash of any byte range."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _tables(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of byte ranges; equal bytes have equal hashes wherever they stand."""
     inverse = _tables(len(sums))[1]
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
