@@ -39,8 +39,10 @@ WORD_BITS, SKIP_BITS = 13, 12
 KINDS = np.cumsum([0, 1 << WORD_BITS, CLASSES * CLASSES, 1 << SKIP_BITS, CLASSES])
 FEATURES = int(KINDS[-1]) + 1
 UPDATES, RATE = 4, 0.4
-#: Words whose counts are sent to every task.
+#: Most words whose counts are sent to every task.
 FREQUENT = 1 << 17
+#: Bytes of text that a task reads for one table of sums, which takes up to some MB.
+TASK_BYTES = 16 << 20
 COUNT_AT_ONCE = 1_000_000
 _BLOCK = 512
 _FIXED = 1024.0
@@ -142,43 +144,60 @@ def count_words(training: DataFrame, text_col: str = "text") -> Vocabulary:
     for row in totals:
         if row["class"]:
             size[row["class"]] = row["n"] + row["distinct"] + 1
-    top = table.filter("class > 0").orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
+    top = _most_frequent(table.filter("class > 0").select("word", "n")).toPandas()
     words, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(words)
     texts = sum(r["n"] for r in totals if not r["class"])
     return Vocabulary(table, words[order], counts[order], texts, sum(r["n"] for r in totals), sum(r["distinct"] for r in totals), np.log10(size))
 
 
-def _sum_over_tasks(docs: DataFrame, text_col: str, measure: Callable[[Tokens, np.ndarray], None], planes: int) -> np.ndarray:
-    """Add up what ``measure`` writes into a (planes, FEATURES, CLASSES) array in each task.
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """All words above a count that at most ``FREQUENT`` words reach, found from how many have which count."""
+    level = F.floor(F.log2("n") * 16)
+    left, lowest = FREQUENT, None
+    for row in words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        lowest = row["level"]
+    return words.filter(F.lit(False) if lowest is None else level >= lowest)
 
-    Whole numbers are summed, so the order of tasks doesn't matter. Blocks of rows are added
-    in two steps, each task's first with some of the others'.
+
+def _sum_over_tasks(docs: DataFrame, text_col: str, tasks: int, measure: Callable[[Tokens, np.ndarray], None]) -> np.ndarray:
+    """Add up what ``measure`` writes into a (FEATURES, CLASSES) array in each of some tasks.
+
+    Whole numbers are summed, so the order of tasks doesn't matter. Tables travel in blocks of
+    rows; those without any count don't. A task adds up its blocks as they come.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, salt = np.zeros((planes, FEATURES, CLASSES)), 0
+        total = np.zeros((FEATURES, CLASSES))
         for batch in batches:
-            salt = salt or batch.num_rows + batch.nbytes
             for texts in slices(batch.column(0), 1 << 18):
                 measure(tokens(texts), total)
-        flat = np.rint(total * _FIXED).astype(np.int64).reshape(planes * FEATURES, CLASSES)
-        for block, at in enumerate(range(0, len(flat), _BLOCK)):
-            part = flat[at : at + _BLOCK]
-            if part.any():
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([salt % 61]), pa.array([part.tobytes()], pa.binary())], ["block", "salt", "total"])
+        yield from blocks({i: total[at : at + _BLOCK] for i, at in enumerate(range(0, FEATURES, _BLOCK))}, _FIXED)
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["total"])
-        return pa.table({"block": table["block"][:1], "salt": table["salt"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+    def blocks(totals: dict[int, np.ndarray], scale: float = 1.0) -> Iterator[pa.RecordBatch]:
+        for block, part in totals.items():
+            if part.any():
+                whole = np.rint(part * scale).astype(np.int64).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([whole], pa.binary())], ["block", "total"])
 
-    schema = "block long, salt long, total binary"
-    parts = docs.select(text_col).mapInArrow(run, schema).groupBy("block", "salt").applyInArrow(add, schema)
-    out = np.zeros((planes * FEATURES, CLASSES))
-    for row in parts.groupBy("block").applyInArrow(add, schema).collect():
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                part = np.frombuffer(part.as_buffer(), np.int64)
+                totals[block] = totals[block] + part if block in totals else part
+        yield from blocks(totals)
+
+    schema = "block long, total binary"
+    parts = docs.select(text_col).coalesce(tasks).mapInArrow(run, schema)
+    out = np.zeros((FEATURES, CLASSES))
+    for row in parts.repartition("block").mapInArrow(add, schema).collect():
         part = np.frombuffer(row["total"], np.int64).reshape(-1, CLASSES) / _FIXED
         out[row["block"] * _BLOCK : row["block"] * _BLOCK + len(part)] = part
-    return out.reshape(planes, FEATURES, CLASSES)
+    return out
 
 
 def _count_features(text: Tokens, total: np.ndarray) -> None:
@@ -186,12 +205,12 @@ def _count_features(text: Tokens, total: np.ndarray) -> None:
     for k in range(rows.shape[1]):
         low, high = KINDS[k], KINDS[k + 1]
         found = np.bincount((rows[:, k] - low) * CLASSES + text.classes, minlength=(high - low) * CLASSES)
-        total[0, low:high] += found.reshape(-1, CLASSES)
-    total[0, -1] += np.bincount(text.classes, minlength=CLASSES)
+        total[low:high] += found.reshape(-1, CLASSES)
+    total[-1] += np.bincount(text.classes, minlength=CLASSES)
 
 
-def _expect_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], None]:
-    """Measures counts of features and classes (plane 0) and what the weights expect of them (plane 1)."""
+def _surplus_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], None]:
+    """Measures how often features and classes meet, less what the weights expect."""
 
     def measure(text: Tokens, total: np.ndarray) -> None:
         _count_features(text, total)
@@ -200,19 +219,21 @@ def _expect_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], None
             some = rows[i : i + 32_768]
             chances = _chances(weights, some)
             chances /= chances.sum(1, keepdims=True)
-            total[1, -1] += chances.sum(0)
+            total[-1] -= chances.sum(0)
             for k in range(some.shape[1]):
                 order = np.argsort(some[:, k], kind="stable")
                 own = some[order, k]
                 first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                total[1, own[first]] += np.add.reduceat(chances[order], first, 0)
+                total[own[first]] -= np.add.reduceat(chances[order], first, 0)
 
     return measure
 
 
 def learn_weights(training: DataFrame, id_col: str = "doc_id", text_col: str = "text", updates: int = UPDATES) -> np.ndarray:
     """Weights of every feature and class. Each document is in the gradient of one update."""
-    seen = _sum_over_tasks(training, text_col, _count_features, 1)[0]
+    size = training.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    tasks = int(size // TASK_BYTES) + 1
+    seen = _sum_over_tasks(training, text_col, tasks, _count_features)
     share = (seen[-1] + 1) / (seen[-1].sum() + CLASSES)
     smoothed = (seen + 20 * share) / (seen.sum(1, keepdims=True) + 20)
     weights = np.log(smoothed / share) * 0.5
@@ -220,9 +241,9 @@ def learn_weights(training: DataFrame, id_col: str = "doc_id", text_col: str = "
     fold = F.pmod(F.xxhash64(F.lit(1), id_col), F.lit(updates))
     for update in range(updates):
         weights = weights.astype(np.float32)
-        found, expected = _sum_over_tasks(training.filter(fold == update), text_col, _expect_features(weights), 2)
+        surplus = _sum_over_tasks(training.filter(fold == update), text_col, tasks, _surplus_features(weights))
         # The gradient, scaled by how much text each weight acts on.
-        weights = weights + RATE * np.clip((found - expected) / (expected + 5), -1, 2)
+        weights = weights + RATE * np.clip(surplus / (seen / updates + 5), -1, 2)
     return weights.astype(np.float32)
 
 

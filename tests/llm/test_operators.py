@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagflow.llm import (
@@ -22,7 +24,7 @@ from tagflow.llm import (
     toxicity,
     url_filter,
 )
-
+from tagflow.llm.textbytes import slices
 
 DDL = "doc_id long, text string, source string, size string, id string, part string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,8 +106,32 @@ def test_language_model_counts_and_normalisation(docs):
         assert (r["n_tokens"], r["n_known"]) == (len(words), len(words))
         assert r["base_score"] == pytest.approx(sum(np.log10((counts[w] + 1) / (total + distinct + 1)) for w in words))
         assert r["score"] < 0
-    chances = language_model._chances(weights, np.zeros((1, 4), np.int64) + language_model.KINDS[:-1])
-    assert chances.shape == (1, language_model.CLASSES) and np.isfinite(chances).all()
+
+
+def test_class_chances_match_a_plain_softmax(docs):
+    weights = language_model.learn_weights(docs)
+    texts = [t for t in rows_of(docs).values() if t and len(t) < 3000]
+    [part] = slices(pa.array(texts), 1 << 30)
+    text = language_model.tokens(part)
+    found, at = language_model.class_log10(weights, text), 0
+    bits, skip, classes, kinds = language_model.WORD_BITS, language_model.SKIP_BITS, language_model.CLASSES, language_model.KINDS
+    for row in range(len(texts)):
+        words = [(0, 0)] * 3
+        for i in range(text.row_at[row], text.row_at[row + 1]):
+            (_, third), (skipped, second), (word, first) = words[-3:]
+            rows = [kinds[0] + (word >> (64 - bits)), kinds[1] + first * classes + second, kinds[2] + (skipped >> (64 - skip)), kinds[3] + third, -1]
+            chances = [math.exp(sum(float(weights[r][c]) for r in rows)) for c in range(classes)]
+            own = int(text.classes[i])
+            assert found[at] == pytest.approx(math.log10(chances[own] / sum(chances)), abs=1e-4)
+            words.append((int(text.words[i]), own))
+            at += 1
+
+
+def test_frequent_words_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 10)
+    counts = spark.createDataFrame([(i, n) for i, n in enumerate([100, 90, 50, 50, 9, 9, 9] + [1] * 50)], "word long, n long")
+    assert sorted(r["word"] for r in language_model._most_frequent(counts).collect()) == list(range(7))
+    assert language_model._most_frequent(counts.filter("n = 1")).count() == 0
 
 
 def test_every_document_enters_a_gradient(docs, monkeypatch):
