@@ -8,10 +8,12 @@ order, so each is judged in the light of the whole page, and keeps those of the
 It learns from pages that mark their parts themselves: text in ``article`` or ``main``
 outside of menus, notices, forms, comments and the like is wanted. Training pages are also
 varied, with the article's tag taken away or page furniture moved into it, so that no
-single tag decides.
+single tag decides. If no page marks its article, all text outside of such furniture is
+taken for wanted.
 
 Defined cases: a null or empty page has no text; a tag cut off at the end is dropped;
-unclosed tags end with what they stand in; character references are decoded once.
+unclosed tags end with what they stand in, and an unclosed drawing or list of options hides
+only its tag; character references are decoded once; repeated rows have the same text.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import widened
+from .shared import sampled, unused, widened
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = "script|style|noscript|template|svg|head|iframe|object|textarea|select"
+#: Elements without text of the page. The first kind lasts to the page's end if it isn't closed.
+RAW = frozenset("script style title noscript iframe textarea".split())
+HIDING = frozenset("template svg object select".split())
 FURNITURE = frozenset(
     "ad ads advert advertisement aside banner breadcrumb button comment comments cookie cookies dialog disclaimer discussion"
     " footer form header menu nav navbar navigation newsletter notice notices popup promo promoted related replies reply respond"
@@ -43,10 +47,12 @@ PATH_SIZE, WORD_SIZE, HIDDEN = 256, 32, 16
 PAGES, PAGE_CHARS = 400, 50_000
 ROUNDS, BATCH, RATE = 12, 16, 0.01
 
+# A comment, a tag with its attributes (a quoted value may hold ">"), other markup, or text.
 _PIECE = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<",
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""",
     re.IGNORECASE | re.DOTALL,
 )
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for tag in RAW | HIDING}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 
@@ -75,30 +81,39 @@ def page_blocks(page: str | None) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for piece in _PIECE.finditer(page or ""):
-        tag = piece[3]
+    page, at, unclosed = page or "", 0, set()
+    while piece := _PIECE.match(page, at):
+        at, tag = piece.end(), piece[2]
         if tag is None:
-            if piece[1] is None and (piece[0] == "<" or piece[0][0] != "<"):
+            if piece[0] == "<" or piece[0][0] != "<":
                 parts.append(piece[0])
                 if any(t == "a" for t, _ in stack):
                     linked += len(piece[0])
-            elif piece[1]:
-                close()
             continue
         tag = tag.lower()
+        if tag in _ENDS and not piece[1]:
+            close()
+            if not piece[3].endswith("/") and tag not in unclosed:
+                if end := _ENDS[tag].search(page, at):
+                    at = end.end()
+                elif tag in RAW:
+                    break
+                else:
+                    unclosed.add(tag)
+            continue
         if tag not in INLINE:
             close()
         elif tag == "br":
             parts.append(" ")
-        if piece[2]:
+        if piece[1]:
             if any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
-        elif tag not in VOID and not piece[4].endswith("/"):
+        elif tag not in VOID and tag != "head" and not piece[3].endswith("/"):
             if tag in ("p", "li", "td", "tr") and any(t == tag for t, _ in stack[-3:]):
                 while stack.pop()[0] != tag:
                     pass
-            found = (n for m in _NAMES.finditer(piece[4]) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if n)
+            found = (n for m in _NAMES.finditer(piece[3]) for n in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if n)
             stack.append((tag, (tag, *found)))
     close()
     return blocks
@@ -234,9 +249,9 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def _varied(blocks: list[Block], random: np.random.Generator) -> list[tuple[Block, bool]]:
+def _varied(blocks: list[Block], marked_pages: bool, random: np.random.Generator) -> list[tuple[Block, bool]]:
     """A page's blocks with what they are, rearranged as other sites might have them."""
-    marked = [(b, is_article(b.path)) for b in blocks]
+    marked = [(b, is_article(b.path) if marked_pages else FURNITURE.isdisjoint(b.path)) for b in blocks]
     names = sorted(FURNITURE)
     if random.random() < 0.5:  # the article in a plain division
         new = ("div", ["content", "post", "entry", "text", "story", "body"][random.integers(6)])
@@ -253,23 +268,21 @@ def _varied(blocks: list[Block], random: np.random.Generator) -> list[tuple[Bloc
 
 
 def learn_labeller(pages: DataFrame, html_col: str = "html") -> BlockLabeller:
-    """A labeller from a bounded sample of pages that mark their article."""
-    rows = (
-        pages.select(F.col(html_col).alias("html"))
-        .filter((F.length("html") <= PAGE_CHARS) & F.lower("html").rlike("<(article|main)"))
-        .orderBy(F.xxhash64(F.lit(3), "html"), "html")
-        .limit(PAGES)
-        .collect()
-    )
+    """A labeller from a bounded sample of pages that mark their article, or of any pages if none does."""
+    short = pages.select(F.col(html_col).alias("html")).filter(F.length("html") <= PAGE_CHARS)
+    rows = sampled(short.filter(F.lower("html").rlike("<(article|main)")), PAGES, 3, "html").collect()
+    marked_pages = bool(rows)
+    rows = rows or sampled(short, PAGES, 3, "html").collect()
     random, labeller = np.random.Generator(np.random.PCG64(4)), BlockLabeller.new()
-    found = [_varied(blocks, random) for r in rows for blocks in [page_blocks(r["html"])] * 3 if blocks]
+    found = [_varied(blocks, marked_pages, random) for r in rows for blocks in [page_blocks(r["html"])] * 3 if blocks]
     if found:
         labeller.learn([block_vectors([b for b, _ in page]) for page in found], [np.array([w for _, w in page], np.float32) for page in found])
     return labeller
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller, html_col: str = "html") -> DataFrame:
-    """The pages with column ``main_text`` added: the article's blocks, one to a line."""
+    """The pages with column ``main_text`` (``main_text_`` if taken) added: the article's blocks, one to a line."""
+    name = unused(pages, "main_text")
     weights = labeller.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,6 +293,6 @@ def extract_text(pages: DataFrame, labeller: BlockLabeller, html_col: str = "htm
                 blocks = [page_blocks(x.as_py()) for x in batch.column(batch.schema.names.index(html_col))]
                 chances = own.label([block_vectors(b) for b in blocks])
                 texts = ["\n".join(b.text for b, c in zip(page, chance) if c >= 0.5) for page, chance in zip(blocks, chances)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "main_text"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
 
-    return pages.mapInArrow(run, widened(pages, main_text="string"))
+    return pages.mapInArrow(run, widened(pages, **{name: "string"}))

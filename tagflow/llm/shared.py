@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from ..plans.run import shared_dir
@@ -35,3 +36,16 @@ def widened(frame: DataFrame, **fields: str | DataType) -> StructType:
     for name, kind in fields.items():
         schema.add(name, kind)
     return schema
+
+
+def sampled(rows: DataFrame, most: int, seed: int, *key: str) -> DataFrame:
+    """At most so many rows, always the same ones: those whose key has the lowest hashes.
+
+    A threshold from the number of rows leaves out nearly all others first, so that tasks
+    together pass on about twice as many rows as are wanted, however many tasks there are.
+    """
+    place = F.xxhash64(F.lit(seed), *key)
+    total, wanted = rows.count(), 2 * most + 100
+    if total > wanted:
+        rows = rows.filter(place < F.lit(wanted * 2**64 // total - 2**63))
+    return rows.orderBy(place, *key).limit(most)

@@ -9,7 +9,8 @@ trained on it from a bounded sample and applied to all texts.
 A document's features are its distinct words and word beginnings, hashed. Only those are
 used whose share differs clearly between the toxic and the unlabelled sample.
 
-Defined cases: a null, empty or wordless text has the model's score for no features.
+Defined cases: a null, empty or wordless text has the model's score for no features; repeated
+rows get the same score; without a toxic label, every text has the same low score.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import widened
+from .shared import sampled, unused, widened
 from .textbytes import Texts, slices, split_words
 
 BITS = 20
@@ -68,11 +69,6 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["toxic", "features"])
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most so many rows, always the same ones."""
-    return rows.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(most)
-
-
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", toxic_col: str = "toxic"
 ) -> ToxicityModel:
@@ -85,7 +81,7 @@ def learn_toxicity(
     if not share:
         return ToxicityModel(np.zeros(1, np.int64), np.zeros(1), -5.0)
     ids = docs.select(F.col(id_col).alias("id"))
-    chosen = _sample(marks.filter("toxic = 1").distinct(), POSITIVES).unionByName(_sample(ids, UNLABELLED).withColumn("toxic", F.lit(0)))
+    chosen = sampled(marks.filter("toxic = 1").distinct(), POSITIVES, 5, "id").unionByName(sampled(ids, UNLABELLED, 5, "id").withColumn("toxic", F.lit(0)))
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = own.join(chosen, "id").select(F.col("toxic").cast("int"), "text").mapInArrow(_feature_lists, "toxic int, features binary").collect()
     rows.sort(key=lambda r: (r["toxic"], bytes(r["features"])))
@@ -145,7 +141,8 @@ def _train(lists: list[np.ndarray], toxic: np.ndarray, prior: float) -> Toxicity
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The documents with column ``toxicity`` (0 to 1) added."""
+    """The documents with column ``toxicity`` (0 to 1) added, or ``toxicity_`` if that name is taken."""
+    name = unused(docs, "toxicity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,6 +151,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
                 rows, at = _features(texts, model.features)
                 sums.append(np.bincount(rows, model.weights[at], len(texts.offsets) - 1))
             scores = 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + model.bias, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(run, widened(docs, toxicity="double"))
+    return docs.mapInArrow(run, widened(docs, **{name: "double"}))

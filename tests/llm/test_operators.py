@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tagflow.llm import (
     decontamination,
@@ -21,6 +22,7 @@ from tagflow.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    shared,
     toxicity,
     url_filter,
 )
@@ -216,6 +218,43 @@ def test_html_keeps_the_article(spark):
     assert found == {i: f"Title & {i}\nFirst part here\nMore text {i}" for i in range(60)} | {60: "", 61: ""}
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<html><head><title>No</title><meta x><body><p>One</p>", ["One"]),  # head is not closed
+        ("<head><p>One</p>", ["One"]),
+        ("<p>One</p><svg class=x /><p>Two</p>", ["One", "Two"]),
+        ("<svg-icon>One</svg-icon><p>Two</p><svg><text>no</text></svg>", ["One", "Two"]),
+        ("<p title='a > b'>One</p><p data-x=\"<b>\">Two</p>", ["One", "Two"]),
+        ("<p don't>One</p><p>It's</p>", ["One", "It's"]),
+        ("<p>One</p><svg><p>Two</p><svg><p>Three</p>", ["One", "Two", "Three"]),
+        ("<p>One</p><script>if (a < b) '</p>'</script ><p>Two</p><style>p {", ["One", "Two"]),
+        ("<p>1 < 2 &amp;lt; 3</p><!-- <p>no</p> --><p>cut <b", ["1 < 2 &lt; 3", "cut"]),
+        (None, []),
+        ("", []),
+    ],
+)
+def test_page_blocks_keep_all_text(page, texts):
+    assert [b.text for b in html_text.page_blocks(page)] == texts
+
+
+def test_pages_that_mark_no_article(spark):
+    page = "<body><ul class=menu><li><a href=x>Home {0}</a></li></ul><div class=post><p>First words of page {0}.</p><p>And some more of them.</p></div><div class=footer>Foot {0}</div>"
+    pages = spark.createDataFrame([(i, page.format(i), "x") for i in range(60)], "page_id long, html string, Main_Text string")
+    found = html_text.extract_text(pages, html_text.learn_labeller(pages))
+    assert found.columns[-1] == "main_text_"
+    assert {r["page_id"]: r["main_text_"] for r in found.collect()} == {i: f"First words of page {i}.\nAnd some more of them." for i in range(60)}
+    none = pages.limit(0)
+    assert html_text.extract_text(none, html_text.learn_labeller(none)).count() == 0
+
+
+def test_samples_are_the_rows_of_lowest_hash(spark):
+    rows = spark.range(5000)
+    wanted = rows.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(40).collect()
+    assert shared.sampled(rows, 40, 5, "id").collect() == wanted
+    assert shared.sampled(rows.limit(3), 40, 5, "id").count() == 3 and shared.sampled(rows.limit(0), 40, 5, "id").count() == 0
+
+
 def test_mix_meets_targets(docs):
     mixed = mixing.mix(docs).collect()
     texts = rows_of(docs)
