@@ -3,8 +3,9 @@
 Texts are normalised to words (A-Z lower-cased; letters, digits and anything outside
 ASCII make words). Each benchmark item gives windows of 13 consecutive words; an item
 of fewer words is one window. The windows' hashes are broadcast after their number is
-checked (above ``BROADCAST_WINDOWS`` the join is left to Spark), every document window
-is looked up, and a hit counts only if its words equal the item's.
+checked, every document window is looked up, and a hit counts only if its words equal the
+item's. Above ``BROADCAST_WINDOWS`` both sides are shuffled instead, by two 64-bit hashes
+of a window and without any words; both must be equal.
 
 Defined cases: a null or wordless text has no words and no hits; a wordless item has no
 window; rows with the same id and text get the same answer; an item without an id hits
@@ -20,6 +21,7 @@ from .shared import unused
 
 WINDOW = 13
 BROADCAST_WINDOWS = 500_000
+CHECK = 1  # seed of a window's second hash
 # Characters between words: all of ASCII but digits and lower-case letters; before lower-casing, but letters.
 _APART = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
 _APART_ANY_CASE = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -47,6 +49,7 @@ def benchmark_windows(benchmark: DataFrame, id_col: str, text_col: str, window:
         .groupBy("gram_words")
         .agg(F.collect_set("item").alias("items"))
         .withColumn("gram", F.xxhash64("gram_words"))
+        .withColumn("check", F.xxhash64(F.lit(CHECK), "gram_words"))
     )
 
 
@@ -67,8 +70,7 @@ def contamination(
     grams = benchmark_windows(benchmark, item_id_col, item_text_col, window)
     sizes = grams.groupBy(F.size("gram_words").alias("length")).count().collect()  # one row per length, at most `window`
     lengths = sorted(r["length"] for r in sizes) or [window]
-    if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS:
-        grams = F.broadcast(grams)
+    few = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
     own = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"), words(F.col(text_col)).alias("words"))
     n = F.size("words")
     # Every window of every length: number k stands for position k % n and length k / n.
@@ -79,14 +81,16 @@ def contamination(
         .withColumn("at", F.col("k") % n + 1)
         .withColumn("length", length if len(lengths) > 1 else F.lit(lengths[0]))
         .filter(F.col("at") + F.col("length") - 1 <= n)
-        .withColumn("gram", F.xxhash64(F.slice("words", F.col("at"), F.col("length"))))
-        .join(grams, "gram")
-        .filter(F.slice("words", F.col("at"), F.col("length")) == F.col("gram_words"))
-        .groupBy("id", "text_hash")
-        .agg(
-            F.array_sort(F.collect_set(F.struct("at", "length"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-        )
+    )
+    own_words = F.slice("words", F.col("at"), F.col("length"))
+    found = found.withColumn("gram", F.xxhash64(own_words))
+    if few:
+        found = found.join(F.broadcast(grams), "gram").filter(own_words == F.col("gram_words"))
+    else:
+        found = found.withColumn("check", F.xxhash64(F.lit(CHECK), own_words)).drop("words").join(grams.drop("gram_words"), ["gram", "check"])
+    found = found.groupBy("id", "text_hash").agg(
+        F.array_sort(F.collect_set(F.struct("at", "length"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
     covered = F.aggregate(
         "spans",

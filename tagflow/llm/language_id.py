@@ -8,7 +8,8 @@ has the largest cosine with it. Profiles are centred on their mean before compar
 that what all languages share does not count.
 
 Defined cases: a null text, or one without a letter, is ``und`` with score 0; any letter is
-enough for a prediction; equal cosines go to the language first in alphabetical order.
+enough for a prediction; equal cosines go to the language first in alphabetical order;
+repeated rows get the same answer.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .shared import widened
+from .shared import unused, widened
 from .textbytes import Texts, slices
 
 SIZE = 512
@@ -42,7 +43,7 @@ class Profiles(NamedTuple):
 def _symbols() -> np.ndarray:
     """Symbol of each code point: 0 for no letter, 1 to 26 for a to z, and the others spread over 31."""
     table = np.zeros(0x110000, np.uint8)
-    for code in range(0x32000):
+    for code in range(len(table)):
         if chr(code).isalpha():
             low = ord(chr(code).lower()[0])
             table[code] = low - 96 if 97 <= low < 123 else 27 + low % 5 if low < 0x250 else 1 + low % 31
@@ -119,17 +120,18 @@ def _judge(texts: Texts, profiles: Profiles) -> Iterator[tuple[str, float]]:
 
 
 def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
-    """The documents with columns ``lang_pred`` and ``lang_score`` (0 to 1) added."""
+    """The documents with two columns added: ``lang_pred`` and ``lang_score`` (0 to 1), or with underscores if taken."""
+    names = [unused(docs, "lang_pred"), unused(docs, "lang_score")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x for texts in slices(batch.column(batch.schema.names.index(text_col))) for x in _judge(texts, profiles)]
             languages, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, "lang_pred", "lang_score"]
+                [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*batch.schema.names, *names]
             )
 
-    return docs.mapInArrow(run, widened(docs, lang_pred="string", lang_score="double"))
+    return docs.mapInArrow(run, widened(docs, **dict(zip(names, ("string", "double")))))
 
 
 def held_out(id_col: Column, folds: int, fold: int) -> Column:

@@ -98,14 +98,15 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str, documents: int =
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents without the lines that others keep, and with columns ``n_lines`` and ``n_dropped`` added.
 
-    A text that loses nothing is left as it is, null included.
+    A text that loses nothing is left as it is, null included. New names that are taken get underscores.
     """
     cut = repeated_lines(docs, id_col, text_col, **options)
     key, lines = unused(docs, "cut_doc"), unused(docs, "cut_lines")
     cut = cut.select(F.col("doc").alias(key), F.col("lines").alias(lines))
     joined = docs.join(cut, F.coalesce(docs[id_col].cast("long"), F.lit(-(1 << 63))) == cut[key], "left").drop(key)
     at = docs.columns.index(text_col)
-    names = [*docs.columns, "n_lines", "n_dropped"]
+    counts = [unused(docs, "n_lines"), unused(docs, "n_dropped")]
+    names = [*docs.columns, *counts]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,4 +126,4 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             columns[at] = pa.array(texts, batch.column(at).type)
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())], names)
 
-    return joined.mapInArrow(run, widened(docs, n_lines="long", n_dropped="long"))
+    return joined.mapInArrow(run, widened(docs, **dict.fromkeys(counts, "long")))

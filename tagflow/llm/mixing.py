@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .shared import unused
+
 WEIGHTS = (1.0, 2.0, 3.0)
 TILTS = (-0.5, 0.0, 0.5)
 LIMIT = 3
@@ -122,11 +124,13 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
 def training_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: a row per taken copy, in training order, with the documents' columns.
 
+    ``mix_pass``, ``mix_words`` and ``mix_position`` are added, with underscores if they are taken.
     ``mix_words`` says how many of the text's words count: all but for the last copy of a source.
     """
+    new = {name: unused(docs, f"mix_{name}") for name in ("pass", "words", "position")}
     mixed = mix(docs, id_col, text_col, source_col, carry=True, **options)
     return (
         mixed.select("doc", F.explode("copies").alias("copy"))
         .orderBy("copy.position", f"doc.{id_col}")
-        .select("doc.*", F.col("copy.pass").alias("mix_pass"), F.col("copy.words").alias("mix_words"), F.col("copy.position").alias("mix_position"))
+        .select("doc.*", *[F.col(f"copy.{name}").alias(free) for name, free in new.items()])
     )

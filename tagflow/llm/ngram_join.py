@@ -9,6 +9,9 @@ much of a list must be looked at:
   the threshold share a shingle near the front of both. A list entry knows its position,
   which bounds how much the rest of the set can add: entries too far back for any partner
   of a given size are skipped as a block.
+* Of two sets above the threshold, one at least could also share enough with a set of its
+  own size after that position. Entries that can't, and fit none of those that can, are
+  dropped; pages that share a template but differ too much thus leave no list at all.
 * Each list has a leader, the entry furthest to the front, and the others are compared with
   it first. Members that link to the leader are in one component; what they share with
   each other needs no comparison. Entries that stay outside the leader's component are
@@ -56,6 +59,10 @@ class Overlap(NamedTuple):
         """The fewest shingles that two linked sets of this joint size share."""
         return F.ceil(self.percent * sizes / (100 + self.percent))
 
+    def largest_partner(self, size: Column, rest: Column) -> Column:
+        """The size of the largest set that one of this size may link with if they share at most ``rest`` shingles."""
+        return F.floor(rest * (100 + self.percent) / self.percent) - size
+
     def prefix(self, size: Column) -> Column:
         """How many of a set's first shingles must hold one of any linked set's."""
         return size - F.ceil(self.percent * size / 100) + 1
@@ -210,9 +217,17 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
         sets.select("digest", "size", alone.alias("alone"), F.posexplode(F.slice("shingles", F.lit(1), F.greatest(F.lit(0), overlap.prefix(F.col("size")) - alone).cast("int"))))
         .select(F.col("col").alias("shingle"), "digest", "size", (F.col("size") - F.col("alone")).alias("shared"), (F.col("size") - F.col("alone") - F.col("pos")).alias("rest"))
     )
-    leaders = lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct((F.col("rest") / F.col("size")).alias("front"), "digest", "size", "rest")).alias("leader"))
-    leaders = leaders.filter("n > 1").select("shingle", "leader")
-    lists = written(lists.join(leaders, "shingle"), "lists")
+    # Of two partners, one at least fits a set of its own size: else each would have to be smaller than the other.
+    lists = lists.withColumn("partner", overlap.largest_partner(F.col("size"), F.col("rest"))).withColumn("able", F.col("partner") >= F.col("size"))
+    leaders = lists.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("able"), F.col("size"))).alias("smallest_able"),
+        F.max(F.when(F.col("able"), F.col("partner"))).alias("largest_partner"),
+        F.max(F.struct((F.col("rest") / F.col("size")).alias("front"), "digest", "size", "rest")).alias("leader"),
+    )
+    leaders = leaders.filter("n > 1 and smallest_able is not null").drop("n")
+    fits = F.col("able") | ((F.col("partner") >= F.col("smallest_able")) & (F.col("size") <= F.col("largest_partner")))
+    lists = written(lists.join(leaders, "shingle").filter(fits).drop("partner", "smallest_able", "largest_partner"), "lists")
 
     def possible(size: Column, rest: Column, other_size: Column, other_rest: Column) -> Column:
         return F.least(rest, other_rest) >= overlap.least_common(size + other_size)
@@ -229,17 +244,18 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
         lists.join(own, F.col("digest") == F.col("digest_"), "left")
         .join(lead, F.col("leader.digest") == F.col("leader_"), "left")
         .join(compared, (F.least("digest", "leader.digest") == F.col("a")) & (F.greatest("digest", "leader.digest") == F.col("b")), "left")
-        .select("shingle", "digest", "size", "rest", "shared", F.col("common").alias("led"), F.coalesce("component", "digest").alias("component"), F.coalesce("lead", "leader.digest").alias("lead"), F.col("leader.digest").alias("leader"))
+        .select("shingle", "digest", "size", "rest", "shared", "able", F.col("common").alias("led"), F.coalesce("component", "digest").alias("component"), F.coalesce("lead", "leader.digest").alias("lead"), F.col("leader.digest").alias("leader"))
     )
     # An entry that can't share enough even with the smallest set allowed is skipped.
     smallest = F.ceil(overlap.percent * F.col("size") / 100)
     placed = written(placed.filter(F.col("rest") >= overlap.least_common(F.col("size") + smallest)), "placed")
-    outside = placed.filter("component <> lead").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("digest", "size", "rest", "shared", "led", "component")))
+    outside = placed.filter("component <> lead").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("digest", "size", "rest", "shared", "able", "led", "component")))
     # Both share at most this much within the leader and outside of it; null if one wasn't compared with it.
     derived = F.least("led", "led_") + F.least(F.col("shared") - F.col("led"), F.col("shared_") - F.col("led_"))
     derived = F.when(F.col("led").isNotNull() & F.col("led_").isNotNull(), derived)
+    others = outside.filter("able_").join(placed, "shingle").unionByName(outside.filter("not able_").join(placed.filter("able"), "shingle"))
     again = (
-        outside.join(placed, "shingle")
+        others
         .filter("component <> component_ and digest <> leader")
         .filter(possible(F.col("size"), F.col("rest"), F.col("size_"), F.col("rest_")))
         .filter(F.coalesce(derived >= overlap.least_common(F.col("size") + F.col("size_")), F.lit(True)))

@@ -79,8 +79,21 @@ def test_short_texts_keep_their_likeness():
     assert np.mean(found) > 0.4 and np.mean(np.array(found) == 0) < 0.05
 
 
+@pytest.fixture(scope="module")
+def template_pages(spark):
+    """Made-up pages that share most of a template, with more or less text of their own before, in or after it."""
+    rows, template = [], made_up_text(90, 300).split()
+    for i in range(90):
+        own, at = made_up_text(1000 + i % 80, 5 + 7 * (i % 9)).split(), 40 * (i % 7)
+        rows.append((i, " ".join(template[:at] + own + template[at : 300 - i % 5 * 6])))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
 @pytest.mark.parametrize("overlap", [ngram_join.Overlap(), ngram_join.Overlap(4, 85)])
-def test_near_duplicates_match_all_pairs(docs, overlap):
+@pytest.mark.parametrize("table", ["docs", "template_pages"])
+def test_near_duplicates_match_all_pairs(request, table, overlap):
+    docs = request.getfixturevalue(table)
+
     def shingle_set(text):
         words = WORDS.findall((text or "").encode().lower().decode())
         return {tuple(words[k : k + overlap.width]) for k in range(max(1, len(words) - overlap.width + 1))} if words else set()
@@ -282,6 +295,22 @@ def test_benchmark_passages(spark, docs):
     assert decontamination.drop_contaminated(docs, items).count() == docs.count()
 
 
+def test_many_benchmark_windows_are_joined_by_hash_alone(spark, docs, monkeypatch):
+    items = spark.createDataFrame([(1, made_up_text(1, 200)), (2, "word"), (3, made_up_text(11, 40))], "item_id long, text string")
+    rows = lambda: sorted((r["id"], r["n_words"], r["n_hit"], r["items"]) for r in decontamination.contamination(docs, items).collect())
+    wanted = rows()
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    assert rows() == wanted and any(hits for _, _, hits, _ in wanted)
+    plan = decontamination.contamination(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join Inner") :]
+    windows = joined[: joined.index("Generate")]
+    assert not re.search(r"(^|, )words#", windows.split("Project [")[1].split("]")[0])
+
+
+def test_letters_of_all_planes_count(spark):
+    assert language_id._symbols()[0x32000] and not language_id._symbols()[0x1F600]
+
+
 def test_language_profiles(spark):
     # Two made-up languages with letters of their own.
     rows = [(i, " ".join(random.Random(i).choices(["amo", "lira", "sola"] if i % 2 else ["krth", "wugz", "xevk"], k=12)), "aa" if i % 2 else "bb") for i in range(60)]
