@@ -5,6 +5,10 @@ tables, and returns documents with the same columns. ``run`` writes every stage
 cluster's shared folder and reads it back, so a lost executor repeats one stage at most.
 The last stage returns the mix: a row for each taken copy of a document, in training order,
 with the columns ``mix_pass``, ``mix_words`` and ``mix_position``.
+
+Documents without a letter, null and empty texts among them, go in the first stage. Of
+repeated rows all but one go as near copies. A missing id, source or language is a value
+like others. Further columns are kept, whatever their names. No documents give no mix.
 """
 
 from __future__ import annotations
@@ -18,8 +22,9 @@ from tagflow.llm.shared import written
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without any language, and fill in missing languages."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs)).filter(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify(docs, language_id.learn_profiles(docs))
+    language = F.col(found.columns[-2])
+    return found.filter(language != language_id.UNKNOWN).withColumn("lang", F.coalesce("lang", language)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
