@@ -40,7 +40,7 @@ KINDS = np.cumsum([0, 1 << WORD_BITS, CLASSES * CLASSES, 1 << SKIP_BITS, CLASSES
 FEATURES = int(KINDS[-1]) + 1
 UPDATES, RATE = 4, 0.4
 #: Most words whose counts are sent to every task.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 18
 #: Bytes of text that a task reads for one table of sums, which takes up to some MB.
 TASK_BYTES = 16 << 20
 COUNT_AT_ONCE = 1_000_000
@@ -215,16 +215,15 @@ def _surplus_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], Non
     def measure(text: Tokens, total: np.ndarray) -> None:
         _count_features(text, total)
         rows = features(text)
-        for i in range(0, len(rows), 32_768):
-            some = rows[i : i + 32_768]
+        for i in range(0, len(rows), 8192):
+            some = rows[i : i + 8192]
             chances = _chances(weights, some)
             chances /= chances.sum(1, keepdims=True)
             total[-1] -= chances.sum(0)
             for k in range(some.shape[1]):
-                order = np.argsort(some[:, k], kind="stable")
-                own = some[order, k]
-                first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                total[own[first]] -= np.add.reduceat(chances[order], first, 0)
+                low, high = KINDS[k], KINDS[k + 1]
+                cells = (some[:, k, None] - low) * CLASSES + np.arange(CLASSES)
+                total[low:high] -= np.bincount(cells.ravel(), chances.ravel(), (high - low) * CLASSES).reshape(-1, CLASSES)
 
     return measure
 
