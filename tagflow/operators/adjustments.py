@@ -229,17 +229,5 @@ def apply_adjustment_changes(stored: DataFrame, changes: DataFrame, kind: str, o
     return kept.unionByName(inserted)
 
 
-def next_adjustment_tables(result: DataFrame, ctx: ExpansionContext) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(change set, next pooled_adjustment, next expansion_adjustment)."""
-    changes = adjustment_change_set(result, ctx)
-    pooled = apply_adjustment_changes(
-        ctx.tables.pooled_adjustment, changes, POOL, "pooled_expansion_id", "pooled_adjustment"
-    )
-    own = apply_adjustment_changes(
-        ctx.tables.expansion_adjustment, changes, STRATUM, "expansion_id", "expansion_adjustment"
-    )
-    return changes, pooled, own
-
-
 def public_change_set(changes: DataFrame) -> DataFrame:
     return changes.select("action", "owner_kind", "owner_id", "result_type_id", "old_qty", "new_qty")

@@ -9,6 +9,8 @@ no single scope owns it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -149,13 +151,8 @@ def refreshable_totals(ctx: ExpansionContext) -> DataFrame:
     )
 
 
-def refresh_pool_totals(ctx: ExpansionContext) -> DataFrame:
-    """The next pooled_expansion: every stored row, refreshed where allowed.
-
-    Both periods and both totals are written, nulls included; the coefficient
-    of variation is kept as stored. No row is added or removed.
-    """
-    totals = refreshable_totals(ctx).select(
+def _new_totals(ctx: ExpansionContext) -> DataFrame:
+    return refreshable_totals(ctx).select(
         F.col("pooled_expansion_id").alias("id"),
         F.lit(True).alias("_refresh"),
         F.col("period_begin_number").alias("_begin"),
@@ -163,6 +160,22 @@ def refresh_pool_totals(ctx: ExpansionContext) -> DataFrame:
         F.col("pooled_catch_count").alias("_catch"),
         F.col("pooled_tag_checked_count").alias("_sample"),
     )
+
+
+def pool_changes(ctx: ExpansionContext) -> DataFrame:
+    """(action, id) of the stored pools whose periods or totals the refresh changes."""
+    pairs = {"period_begin_number": "_begin", "period_end_number": "_end", "pooled_catch_count": "_catch", "pooled_tag_checked_count": "_sample"}
+    same = reduce(lambda x, y: x & y, [F.col(old).eqNullSafe(F.col(new)) for old, new in pairs.items()])
+    return ctx.tables.pooled_expansion.join(_new_totals(ctx), "id").filter(~same).select(F.lit("update").alias("action"), "id")
+
+
+def refresh_pool_totals(ctx: ExpansionContext) -> DataFrame:
+    """The next pooled_expansion: every stored row, refreshed where allowed.
+
+    Both periods and both totals are written, nulls included; the coefficient
+    of variation is kept as stored. No row is added or removed.
+    """
+    totals = _new_totals(ctx)
     pools = ctx.tables.pooled_expansion
     joined = pools.join(totals, "id", "left")
     hit = F.coalesce(F.col("_refresh"), F.lit(False))

@@ -61,7 +61,12 @@ def new_result_rows(counts: DataFrame, result: DataFrame, ctx: ExpansionContext)
 
 def next_results(counts: DataFrame, result: DataFrame, ctx: ExpansionContext) -> DataFrame:
     """The next recovery_result: recounted cells applied, everything else as stored."""
-    changes = sync_results(counts, result, ctx).select(*KEY, "action", "new_count")
+    return apply_result_changes(result, sync_results(counts, result, ctx))
+
+
+def apply_result_changes(result: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored results with the recount's change set applied."""
+    changes = changes.select(*KEY, "action", "new_count")
     kept = result.join(changes, KEY, "left")
     kept = kept.filter(F.col("action").isNull() | (F.col("action") == F.lit("update"))).select(
         *KEY,
@@ -238,6 +243,46 @@ def append_mark_history(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
     )
 
 
+def tag_changes(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
+    """(action, id) of the detected tags that the recount inserts or deletes."""
+    dead, _ = empty_tag_rows(counts, ctx)
+    return insert_checked_tags(counts, ctx).select(F.lit("insert").alias("action"), "id").unionByName(
+        dead.select(F.lit("delete").alias("action"), F.col("checked_tag_id").alias("id"))
+    )
+
+
+def mark_changes(counts: DataFrame, inserted: DataFrame, ctx: ExpansionContext) -> DataFrame:
+    """(action, id) of the marks that the recount updates or deletes, and of those ``inserted``."""
+    pairs = mark_pairs(counts, ctx).withColumn("action", mark_action()).filter(F.col("action").isin("update", "delete"))
+    _, emptied = empty_tag_rows(counts, ctx)
+    return (
+        pairs.select("action", F.col("checked_mark_id").alias("id"))
+        .unionByName(emptied.select(F.lit("delete").alias("action"), "id"))
+        .unionByName(inserted.select(F.lit("insert").alias("action"), "id"))
+    )
+
+
+def inserted_marks(counts: DataFrame, ctx: ExpansionContext) -> DataFrame:
+    """New marks of classified strata, under their stored detected tag or the one inserted for them."""
+    actions = mark_pairs(counts, ctx).withColumn("action", mark_action())
+    new_tags = insert_checked_tags(counts, ctx).select("expansion_id", F.col("id").alias("checked_tag_id"))
+    return (
+        actions.filter(F.col("action") == F.lit("insert"))
+        .select("expansion_id", "adipose_clip_status_id", "new_count")
+        .join(detected_tags(ctx).unionByName(new_tags), "expansion_id")
+        .select(
+            natural_id("checked_mark", F.col("checked_tag_id"), F.col("adipose_clip_status_id")).alias("id"),
+            "checked_tag_id",
+            "adipose_clip_status_id",
+            F.col("new_count").alias("fish_count"),
+            timestamp_literal(ctx.run_ts).alias("create_datetime"),
+            F.lit(ctx.codes.run_user).alias("create_user"),
+            F.lit(None).cast("timestamp").alias("modify_datetime"),
+            F.lit(None).cast("string").alias("modify_user"),
+        )
+    )
+
+
 def next_tags_and_marks(counts: DataFrame, ctx: ExpansionContext) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(next checked_tag, next checked_mark, history rows to append).
 
@@ -254,8 +299,7 @@ def next_tags_and_marks(counts: DataFrame, ctx: ExpansionContext) -> tuple[DataF
     ).unionByName(new_tags)
 
     pairs = mark_pairs(counts, ctx).withColumn("action", mark_action())
-    actions = pairs.filter(F.col("action").isNotNull())
-    touched = actions.filter(F.col("action").isin("update", "delete")).select(
+    touched = pairs.filter(F.col("action").isin("update", "delete")).select(
         F.col("checked_mark_id").alias("id"), "action", "new_count"
     )
     kept = (
@@ -268,26 +312,8 @@ def next_tags_and_marks(counts: DataFrame, ctx: ExpansionContext) -> tuple[DataF
         )
         .select(*columns_of("checked_mark"))
     )
-    tag_of = detected_tags(ctx).unionByName(
-        new_tags.select("expansion_id", F.col("id").alias("checked_tag_id"))
-    )
-    inserted = (
-        actions.filter(F.col("action") == F.lit("insert"))
-        .select("expansion_id", "adipose_clip_status_id", "new_count")
-        .join(tag_of, "expansion_id")
-        .select(
-            natural_id("checked_mark", F.col("checked_tag_id"), F.col("adipose_clip_status_id")).alias("id"),
-            "checked_tag_id",
-            "adipose_clip_status_id",
-            F.col("new_count").alias("fish_count"),
-            timestamp_literal(ctx.run_ts).alias("create_datetime"),
-            F.lit(ctx.codes.run_user).alias("create_user"),
-            F.lit(None).cast("timestamp").alias("modify_datetime"),
-            F.lit(None).cast("string").alias("modify_user"),
-        )
-    )
     history = append_mark_history(counts, ctx)
-    return next_tags, kept.unionByName(inserted), history
+    return next_tags, kept.unionByName(inserted_marks(counts, ctx)), history
 
 
 def marks_with_tags(checked_mark: DataFrame, checked_tag: DataFrame) -> DataFrame:

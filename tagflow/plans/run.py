@@ -10,7 +10,7 @@ Stages run in the order the rules depend on each other:
 5. ``strata``      factors from the new pools and adjustments, snout counts from the
                    final results; the next ``expansion``, partitioned by ``run_year``.
 6. ``audit``       changed strata, the old-against-new report, all findings and the
-                   net change set of every table.
+                   net change set of every table, joined from what the stages changed.
 
 Every stage writes its outputs under the run folder and later stages read them
 back from there. That cuts the lineage at each stage (a lost executor only
@@ -28,7 +28,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +41,7 @@ from ..operators import adjustments as adj
 from ..operators import audit, counts, factors, pools, reconcile, stored
 from ..operators.context import ExpansionContext, Scopes
 from ..sources.tables import PARTITIONED_TABLES, Tables, read_table, write_frame
-from .diff import history_inserts, table_changes
+from .diff import adjustment_changes, history_inserts, keyed, result_changes, strata_changes
 
 STAGES = ("results", "marks", "pools", "adjustments", "strata", "audit")
 
@@ -56,17 +58,7 @@ FINAL_TABLES = {
 }
 REPORTS = ("changes", "change_report", "changed_strata", "findings")
 PARTITION_BY = PARTITIONED_TABLES
-ROW_KEYS = {
-    "recovery_result": ["expansion_id", "result_type_id"],
-    "checked_tag": ["id"],
-    "checked_mark": ["id"],
-    "checked_mark_history": None,  # append-only: changes are the appended rows
-    "pooled_expansion": ["id"],
-    "pooled_adjustment": ["id"],
-    "expansion_adjustment": ["id"],
-    "expansion": ["id"],
-}
-
+WRITERS = 4  # outputs of a stage written at a time
 
 class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after a stage (used to rehearse restarts)."""
@@ -166,7 +158,7 @@ class ExpansionRun:
 
     def read(self, stage: str, name: str) -> DataFrame:
         path = self.output_path(stage, name)
-        if name in FINAL_TABLES or name in ROW_KEYS:
+        if name in FINAL_TABLES:
             base = path.rsplit("/", 1)[0]
             return read_table(self.spark, base, name)
         return self.spark.read.parquet(path)
@@ -234,9 +226,14 @@ def _run_stages(run: ExpansionRun, ctx0: ExpansionContext, stop_after: str | Non
 
 
 def _write_outputs(run: ExpansionRun, stage: str, outputs: dict[str, DataFrame]) -> None:
-    """Write a stage's outputs, and then its marker."""
-    for name, df in outputs.items():
-        run.write(stage, name, df)
+    """Write a stage's outputs, and then its marker.
+
+    Some outputs are written at a time: most are small, and one alone leaves executors idle.
+    """
+    run.stage_dir(stage)  # names this attempt's folder once, before writers ask for it
+    with ThreadPoolExecutor(WRITERS) as writers:
+        for written in [writers.submit(run.write, stage, name, df) for name, df in outputs.items()]:
+            written.result()
     run.mark_done(stage)
 
 
@@ -258,14 +255,18 @@ def _build_stage(
     fish_counts = run.read("results", "fish_counts")
 
     if stage == "marks":
-        result_changes = reconcile.result_count_changes(fish_counts, t0.recovery_result, ctx0)
+        cells = reconcile.result_count_changes(fish_counts, t0.recovery_result, ctx0)
+        new_marks = reconcile.inserted_marks(fish_counts, ctx0)
         tags, marks, history = reconcile.next_tags_and_marks(fish_counts, ctx0)
         history = keep(history)
         return {
             "checked_tag": tags,
             "checked_mark": marks,
-            "result_changes": result_changes,
+            "result_changes": cells,
             "history_appended": history,
+            "net_changes": keyed("checked_tag", reconcile.tag_changes(fish_counts, ctx0), "id")
+            .unionByName(keyed("checked_mark", reconcile.mark_changes(fish_counts, new_marks, ctx0), "id"))
+            .unionByName(history_inserts(history)),
             "checked_mark_history": t0.checked_mark_history.unionByName(history),
         }
 
@@ -274,11 +275,12 @@ def _build_stage(
             "pooled_expansion": pools.refresh_pool_totals(ctx0),
             "pool_findings": pools.check_pool_flag(ctx0).unionByName(pools.check_missing_pool(ctx0)),
             "blocked_scopes": pools.blocked_pool_scopes(ctx0),
+            "net_changes": keyed("pooled_expansion", pools.pool_changes(ctx0), "id"),
         }
 
     if stage == "adjustments":
-        recounted = keep(reconcile.next_results(fish_counts, t0.recovery_result, ctx0))
-        return _adjustment_outputs(ctx0, recounted, keep)
+        recount = keep(reconcile.sync_results(fish_counts, t0.recovery_result, ctx0))
+        return _adjustment_outputs(ctx0, recount, keep)
 
     if stage == "strata":
         ctx = ctx0.with_tables(
@@ -300,9 +302,11 @@ def _build_stage(
             .unionByName(factors.check_pooled_awareness(ctx, tt.pooled_expansion))
             .unionByName(factors.check_unpooled_has_pool_id(ctx))
         )
+        changed = keep(factors.update_factors(computed, ctx))
         return {
             "expansion": expansion,
-            "factor_changes": factors.update_factors(computed, ctx),
+            "net_changes": strata_changes(changed, snouts),
+            "factor_changes": changed,
             "snout_changes": snouts,
             "factor_findings": findings,
         }
@@ -312,13 +316,7 @@ def _build_stage(
         ctx_after = ctx0.with_tables(after)
         before_snap = keep(audit.strata_snapshot(ctx0))
         after_snap = keep(audit.strata_snapshot(ctx_after))
-        # History is append-only: its changes are the rows this run appended,
-        # so the growing table itself is never compared.
-        changes = history_inserts(run.read("marks", "history_appended"))
-        for name in FINAL_TABLES:
-            if ROW_KEYS[name] is not None:
-                d = table_changes(name, getattr(t0, name), getattr(after, name), ROW_KEYS[name])
-                changes = changes.unionByName(d)
+        changes = [run.read(earlier, "net_changes") for earlier in ("marks", "pools", "adjustments", "strata")]
         findings = (
             run.read("pools", "pool_findings")
             .unionByName(run.read("strata", "factor_findings"))
@@ -328,14 +326,15 @@ def _build_stage(
         return {
             "changed_strata": audit.changed_strata(before_snap, after_snap),
             "change_report": audit.change_report(before_snap, after_snap, ctx0.strata),
-            "changes": changes,
+            "changes": reduce(DataFrame.unionByName, changes),
             "findings": findings,
         }
     raise ValueError(stage)
 
 
-def _adjustment_outputs(ctx: ExpansionContext, recounted: DataFrame, keep) -> dict[str, DataFrame]:
-    """Adjustments from the recounted results, then empty results purged."""
+def _adjustment_outputs(ctx: ExpansionContext, recount: DataFrame, keep) -> dict[str, DataFrame]:
+    """Adjustments from the results after the ``recount``, then empty results purged."""
+    recounted = keep(reconcile.apply_result_changes(ctx.tables.recovery_result, recount))
     changes = keep(adj.adjustment_change_set(recounted, ctx))
     pooled = adj.apply_adjustment_changes(
         ctx.tables.pooled_adjustment, changes, adj.POOL, "pooled_expansion_id", "pooled_adjustment"
@@ -351,6 +350,7 @@ def _adjustment_outputs(ctx: ExpansionContext, recounted: DataFrame, keep) -> di
         "pooled_adjustment": pooled,
         "expansion_adjustment": own,
         "purged_results": purged,
+        "net_changes": result_changes(recount, purged).unionByName(adjustment_changes(changes)),
         "adjustment_findings": adj.check_adjustment_floor(ctx),
     }
 

@@ -40,6 +40,26 @@ def test_resumed_run_writes_the_same_tables(spark, base, scratch_dir, full_run,
     assert _tables(resumed) == _tables(full_run)
 
 
+def compared(name, before, after, key) -> set:
+    """(table_name, action, row_key) of every row that two versions of a table don't share."""
+    keys = lambda rows: {":".join(str(r[k]) for k in key): tuple(r) for r in rows.collect()}
+    before, after = keys(before), keys(after.select(before.columns))
+    actions = {k: "insert" if k not in before else "delete" if k not in after else "update" for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
+    return {(name, action, k) for k, action in actions.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_net_changes_are_those_between_whole_tables(spark, scratch_dir, folder):
+    before = Tables.load(spark, data_dir(folder))
+    run = run_expansion(spark, data_dir(folder), out=os.path.join(scratch_dir, f"net-{folder}"))
+    changes = [tuple(r) for r in run_outputs(run, "changes").collect()]
+    wanted = set()
+    for name in FINAL_TABLES:
+        key = {"recovery_result": ["expansion_id", "result_type_id"], "checked_mark_history": ["checked_mark_id", "create_history_datetime"]}.get(name, ["id"])
+        wanted |= compared(name, getattr(before, name), getattr(run.next_tables(), name), key)
+    assert len(changes) == len(set(changes)) and set(changes) == wanted
+
+
 def test_second_run_on_own_output_changes_nothing(spark, scratch_dir, full_run):
     again = run_expansion(spark, out=os.path.join(scratch_dir, "again"), tables=full_run.next_tables())
     assert run_outputs(again, "changes").count() == 0

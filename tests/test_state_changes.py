@@ -139,7 +139,9 @@ def test_adjustment_insert_update_delete_and_purge(spark):
         ("insert", "stratum", "A", "R3", None, Decimal("1.250")),
         ("update", "stratum", "B", "R3", Decimal("1.100"), Decimal("1.250")),
     ]
-    _, pooled, own = adj.next_adjustment_tables(tables.recovery_result, ctx)
+    changes = adj.adjustment_change_set(tables.recovery_result, ctx)
+    pooled = adj.apply_adjustment_changes(tables.pooled_adjustment, changes, adj.POOL, "pooled_expansion_id", "pooled_adjustment")
+    own = adj.apply_adjustment_changes(tables.expansion_adjustment, changes, adj.STRATUM, "expansion_id", "expansion_adjustment")
     assert rowset(own, "expansion_id", "result_type_id", "adjustment_qty") == [
         ("A", "R3", Decimal("1.250")), ("B", "R3", Decimal("1.250")),
     ]
