@@ -14,12 +14,16 @@ much of a list must be looked at:
   dropped; pages that share a template but differ too much thus leave no list at all.
 * Each list has a leader, the entry furthest to the front, and the others are compared with
   it first. Members that link to the leader are in one component; what they share with
-  each other needs no comparison. Entries that stay outside the leader's component are
-  compared with the rest of the list, unless what both share with the leader already shows
-  that they can't share enough with each other.
+  each other needs no comparison. In a short list, entries that stay outside the leader's
+  component are compared with the rest, unless what both share with the leader already
+  shows that they can't share enough with each other.
+* In a long list, sets are described by their differences from a central set. Those with few
+  differences certainly link with the one that has fewest. Any others that link must share
+  differences, so they are looked up by their differences as sets are by their shingles.
 
-So a group of copies costs about one comparison a copy, not one a pair, and no link
-between components is lost.
+So a group of copies costs about one comparison a copy, not one a pair; texts that differ
+from one template in their own ways are hardly ever compared; and no link between
+components is lost.
 
 Defined cases: a document with fewer words than a shingle has one shingle, its whole word
 sequence; without words it has none and links with nothing; a null text has no words.
@@ -45,6 +49,8 @@ GROUP = 1_000_000
 PARTS = 128
 #: Shingles in more than this share of documents count as common.
 COMMON_SHARE = 1e-3
+#: Lists of no more entries than this are compared in pairs.
+SHORT = 16
 #: Shingles looked through at once for common ones, and how often one must occur there.
 LOOK, TIMES = 1_500_000, 4
 
@@ -63,6 +69,13 @@ class Overlap(NamedTuple):
         """The size of the largest set that one of this size may link with if they share at most ``rest`` shingles."""
         return F.floor(rest * (100 + self.percent) / self.percent) - size
 
+    def margin(self, differences: Column, size: Column) -> Column:
+        """Two sets link if their margins add up to no more than ``worth`` of the differences they share."""
+        return (100 + self.percent) * differences - (100 - self.percent) * size
+
+    def worth(self, shared_differences: Column) -> Column:
+        return 2 * (100 + self.percent) * shared_differences
+
     def prefix(self, size: Column) -> Column:
         """How many of a set's first shingles must hold one of any linked set's."""
         return size - F.ceil(self.percent * size / 100) + 1
@@ -249,20 +262,79 @@ def linked_sets(docs: DataFrame, measured: DataFrame, text_col: str, overlap: Ov
     # An entry that can't share enough even with the smallest set allowed is skipped.
     smallest = F.ceil(overlap.percent * F.col("size") / 100)
     placed = written(placed.filter(F.col("rest") >= overlap.least_common(F.col("size") + smallest)), "placed")
-    outside = placed.filter("component <> lead").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("digest", "size", "rest", "shared", "able", "led", "component")))
+    # Pairs with the leader are settled.
+    others = placed.filter("digest <> leader")
+    unsettled = others.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.max(F.struct("shared", "digest")).getField("digest").alias("center"),
+    )
+    others = others.join(unsettled.filter("low <> high").drop("low", "high"), "shingle")
+    short = others.filter(F.col("n") <= SHORT).select("shingle", "digest", "size", "rest", "shared", "able", "led", "component")
+    other = short.select("shingle", *(F.col(c).alias(f"{c}_") for c in short.columns[1:]))
     # Both share at most this much within the leader and outside of it; null if one wasn't compared with it.
     derived = F.least("led", "led_") + F.least(F.col("shared") - F.col("led"), F.col("shared_") - F.col("led_"))
     derived = F.when(F.col("led").isNotNull() & F.col("led_").isNotNull(), derived)
-    others = outside.filter("able_").join(placed, "shingle").unionByName(outside.filter("not able_").join(placed.filter("able"), "shingle"))
     again = (
-        others
-        .filter("component <> component_ and digest <> leader")
+        short.join(other, "shingle")
+        .filter("digest < digest_ and component <> component_ and (able or able_)")
         .filter(possible(F.col("size"), F.col("rest"), F.col("size_"), F.col("rest_")))
         .filter(F.coalesce(derived >= overlap.least_common(F.col("size") + F.col("size_")), F.lit(True)))
-        .select(F.least("digest", "digest_").alias("a"), F.greatest("digest", "digest_").alias("b"))
+        .select(F.col("digest").alias("a"), F.col("digest_").alias("b"))
+    )
+    certain, open_pairs = _by_differences(others.filter(F.col("n") > SHORT).select("center", "digest", "component").distinct(), sets, overlap)
+    again = _compare(again.unionByName(open_pairs).distinct(), sets, overlap)
+    return links.unionByName(certain).unionByName(again.filter("linked").select("a", "b"))
+
+
+def _by_differences(members: DataFrame, sets: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """For sets grouped around a center: certain links, and the pairs (a, b) that may link besides.
+
+    Let sets x and y differ from the center in dx and dy shingles, and share k of these
+    differences. Then they differ from each other in dx + dy - 2k shingles, which decides
+    whether they link. With k = 0 each of them links with the set of the lowest margin, too.
+    """
+    centers = sets.select(F.col("digest").alias("center"), F.col("shingles").alias("central"))
+    differences = F.concat(F.array_except("shingles", "central"), F.array_except("central", "shingles"))
+    described = (
+        members.join(sets, "digest")
+        .join(centers, "center")
+        .select("center", "digest", "component", "size", differences.alias("differences"), (F.col("size") - F.size("shingles")).alias("alone"))
+        .withColumn("apart", F.col("alone") + F.size("differences"))
+        .withColumn("margin", overlap.margin(F.col("apart"), F.col("size")))
+    )
+    described = written(described, "differences")
+    nearest = described.groupBy("center").agg(F.min(F.struct("margin", "digest")).alias("nearest"))
+    certain = (
+        described.join(nearest, "center")
+        .filter((F.col("digest") != F.col("nearest.digest")) & (F.col("margin") + F.col("nearest.margin") <= 0))
+        .select(F.least("digest", "nearest.digest").alias("a"), F.greatest("digest", "nearest.digest").alias("b"))
+    )
+    # Of the differences that two sets or more have, the rarest come first.
+    each = described.select("center", "digest", F.explode("differences").alias("difference"))
+    seen = each.groupBy("center", "difference").agg(F.count(F.lit(1)).alias("seen")).filter("seen > 1")
+    ordered = each.join(seen, ["center", "difference"]).groupBy("center", "digest").agg(F.sort_array(F.collect_list(F.struct("seen", "difference"))).alias("ordered"))
+    # No partner lacks, or has besides, more than this share of a set.
+    rest = F.size("ordered") - F.col("pos")
+    listed = (
+        described.drop("differences")
+        .join(ordered, ["center", "digest"])
+        .select("*", F.posexplode("ordered").alias("pos", "entry"))
+        .filter(overlap.percent * (F.col("apart") - rest) <= (100 - overlap.percent) * F.col("size"))
+        .select("center", F.col("entry.difference").alias("difference"), "digest", "component", "margin", rest.alias("rest"))
+    )
+    listed = written(listed, "listed")
+    other = listed.select("center", "difference", *(F.col(c).alias(f"{c}_") for c in listed.columns[2:]))
+    both = F.col("margin") + F.col("margin_")
+    pairs = (
+        listed.join(other, ["center", "difference"])
+        .filter("digest < digest_ and component <> component_")
+        .filter((both > 0) & (both <= overlap.worth(F.least("rest", "rest_"))))
+        .select(F.col("digest").alias("a"), F.col("digest_").alias("b"))
         .distinct()
     )
-    return links.unionByName(_compare(again, sets, overlap).filter("linked").select("a", "b"))
+    return certain, pairs
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", overlap: Overlap = Overlap()) -> DataFrame:

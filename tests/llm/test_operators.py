@@ -89,9 +89,23 @@ def template_pages(spark):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
+@pytest.fixture(scope="module")
+def edited_copies(spark):
+    """Made-up copies of one text with words exchanged here and there, the start cut off or a text of their own added."""
+    rows, base = [], made_up_text(70, 150).split()
+    for i in range(120):
+        rng, words = random.Random(i), list(base)
+        for _ in range(i % 7):
+            at = rng.randrange(0, 150, 6)
+            words[at] = f"edit{rng.randrange(3)}"
+        rows.append((i, " ".join(words[100 if i % 10 == 9 else 0 :] + made_up_text(i % 4, i % 3 * 12).split())))
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
 @pytest.mark.parametrize("overlap", [ngram_join.Overlap(), ngram_join.Overlap(4, 85)])
-@pytest.mark.parametrize("table", ["docs", "template_pages"])
-def test_near_duplicates_match_all_pairs(request, table, overlap):
+@pytest.mark.parametrize("table, short", [("docs", ngram_join.SHORT), ("template_pages", ngram_join.SHORT), ("edited_copies", 0)])
+def test_near_duplicates_match_all_pairs(request, monkeypatch, table, overlap, short):
+    monkeypatch.setattr(ngram_join, "SHORT", short)
     docs = request.getfixturevalue(table)
 
     def shingle_set(text):
@@ -99,12 +113,11 @@ def test_near_duplicates_match_all_pairs(request, table, overlap):
         return {tuple(words[k : k + overlap.width]) for k in range(max(1, len(words) - overlap.width + 1))} if words else set()
 
     sets = {i: shingle_set(t) for i, t in rows_of(docs).items()}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= overlap.percent * len(sets[a] | sets[b])]
     lowest = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= overlap.percent * len(sets[a] | sets[b]):
-                    lowest[a] = min(lowest[a], lowest[b])
+        for a, b in links:
+            lowest[a] = min(lowest[a], lowest[b])
     found = {r["id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.near_duplicates(docs, overlap=overlap).collect()}
     assert found == {i: (len(sets[i]), lowest[i]) for i in sets}
 
