@@ -44,6 +44,8 @@ FREQUENT = 1 << 18
 #: Bytes of text that a task reads for one table of sums, which takes up to some MB.
 TASK_BYTES = 16 << 20
 COUNT_AT_ONCE = 1_000_000
+#: Tokens whose chances are worked out, and whose gradient is added up, at a time.
+CHANCES_AT_ONCE, GRADIENT_AT_ONCE = 512, 1 << 15
 _BLOCK = 512
 _FIXED = 1024.0
 
@@ -96,14 +98,16 @@ def features(text: Tokens) -> np.ndarray:
 
 
 def _chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Unnormalised chances of all classes."""
-    total = weights[rows[:, 0]] + weights[-1]
+    """Unnormalised chances of all classes. Quickest for few tokens at once, whose chances fit the processor's cache."""
+    total = weights.take(rows[:, 0], 0)
+    total += weights[-1]
+    part = np.empty_like(total)
     for k in range(1, rows.shape[1]):
-        total += weights[rows[:, k]]
+        total += weights.take(rows[:, k], 0, out=part, mode="clip")  # the default mode copies ``out``
     return np.exp(np.minimum(total, 80, out=total), out=total)
 
 
-def class_log10(weights: np.ndarray, text: Tokens, at_once: int = 8192) -> np.ndarray:
+def class_log10(weights: np.ndarray, text: Tokens, at_once: int = CHANCES_AT_ONCE) -> np.ndarray:
     """log10 of the chance of each token's class."""
     rows, out = features(text), np.zeros(len(text.words))
     for i in range(0, len(out), at_once):
@@ -164,17 +168,18 @@ def _most_frequent(words: DataFrame) -> DataFrame:
 
 
 def _sum_over_tasks(docs: DataFrame, text_col: str, tasks: int, measure: Callable[[Tokens, np.ndarray], None]) -> np.ndarray:
-    """Add up what ``measure`` writes into a (FEATURES, CLASSES) array in each of some tasks.
+    """Add up what ``measure`` writes into a (CLASSES, FEATURES) array in each of some tasks.
 
-    Whole numbers are summed, so the order of tasks doesn't matter. Tables travel in blocks of
+    The sums are returned with a row for each feature. Whole numbers are summed, so the order of tasks doesn't matter. Tables travel in blocks of
     rows; those without any count don't. A task adds up its blocks as they come.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, CLASSES))
+        measured = np.zeros((CLASSES, FEATURES))
         for batch in batches:
             for texts in slices(batch.column(0), 1 << 18):
-                measure(tokens(texts), total)
+                measure(tokens(texts), measured)
+        total = np.ascontiguousarray(measured.T)
         yield from blocks({i: total[at : at + _BLOCK] for i, at in enumerate(range(0, FEATURES, _BLOCK))}, _FIXED)
 
     def blocks(totals: dict[int, np.ndarray], scale: float = 1.0) -> Iterator[pa.RecordBatch]:
@@ -204,26 +209,32 @@ def _count_features(text: Tokens, total: np.ndarray) -> None:
     rows = features(text)
     for k in range(rows.shape[1]):
         low, high = KINDS[k], KINDS[k + 1]
-        found = np.bincount((rows[:, k] - low) * CLASSES + text.classes, minlength=(high - low) * CLASSES)
-        total[low:high] += found.reshape(-1, CLASSES)
-    total[-1] += np.bincount(text.classes, minlength=CLASSES)
+        found = np.bincount(text.classes * (high - low) + rows[:, k] - low, minlength=(high - low) * CLASSES)
+        total[:, low:high] += found.reshape(CLASSES, -1)
+    total[:, -1] += np.bincount(text.classes, minlength=CLASSES)
 
 
 def _surplus_features(weights: np.ndarray) -> Callable[[Tokens, np.ndarray], None]:
     """Measures how often features and classes meet, less what the weights expect."""
 
     def measure(text: Tokens, total: np.ndarray) -> None:
-        _count_features(text, total)
         rows = features(text)
-        for i in range(0, len(rows), 8192):
-            some = rows[i : i + 8192]
-            chances = _chances(weights, some)
+        for i in range(0, len(rows), GRADIENT_AT_ONCE):
+            add(rows[i : i + GRADIENT_AT_ONCE], text.classes[i : i + GRADIENT_AT_ONCE], total)
+
+    def add(rows: np.ndarray, classes: np.ndarray, total: np.ndarray) -> None:
+        surplus = np.empty((CLASSES, len(rows)))
+        for i in range(0, len(rows), CHANCES_AT_ONCE):
+            chances = _chances(weights, rows[i : i + CHANCES_AT_ONCE])
             chances /= chances.sum(1, keepdims=True)
-            total[-1] -= chances.sum(0)
-            for k in range(some.shape[1]):
-                low, high = KINDS[k], KINDS[k + 1]
-                cells = (some[:, k, None] - low) * CLASSES + np.arange(CLASSES)
-                total[low:high] -= np.bincount(cells.ravel(), chances.ravel(), (high - low) * CLASSES).reshape(-1, CLASSES)
+            np.negative(chances.T, out=surplus[:, i : i + CHANCES_AT_ONCE])
+        surplus[classes, np.arange(len(rows))] += 1
+        total[:, -1] += surplus.sum(1)
+        for k in range(rows.shape[1]):
+            low, high = KINDS[k], KINDS[k + 1]
+            at = rows[:, k] - low
+            for own, part in zip(total[:, low:high], surplus):
+                own += np.bincount(at, part, high - low)
 
     return measure
 

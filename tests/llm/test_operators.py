@@ -155,6 +155,21 @@ def test_class_chances_match_a_plain_softmax(docs):
             at += 1
 
 
+def test_gradient_sums_are_exact_for_long_texts():
+    [part] = slices(pa.array([made_up_text(k, 20_000) for k in range(4)]), 1 << 30)
+    text = language_model.tokens(part)
+    weights = np.random.default_rng(1).normal(0, 0.3, (language_model.FEATURES, language_model.CLASSES)).astype(np.float32)
+    total = np.zeros((language_model.CLASSES, language_model.FEATURES))
+    language_model._surplus_features(weights)(text, total)
+    # Every token has one feature of each kind, and its class has a surplus of what the others lack.
+    for low, high in zip(language_model.KINDS, language_model.KINDS[1:]):
+        assert total[:, low:high].sum(1) == pytest.approx(total[:, -1], abs=1e-6)
+    rows = language_model.features(text)
+    chances = np.exp(sum(weights[rows[:, k]].astype(float) for k in range(rows.shape[1])) + weights[-1])
+    chances /= chances.sum(1, keepdims=True)
+    assert total[:, -1] == pytest.approx(np.bincount(text.classes, minlength=language_model.CLASSES) - chances.sum(0), abs=1e-2)
+
+
 def test_frequent_words_are_bounded(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 10)
     counts = spark.createDataFrame([(i, n) for i, n in enumerate([100, 90, 50, 50, 9, 9, 9] + [1] * 50)], "word long, n long")
