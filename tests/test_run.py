@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from tagflow.plans.run import FINAL_TABLES, ExpansionRun, RunStopped, change_counts, run_expansion, run_outputs
+from tagflow.operators.context import ExpansionContext
+from tagflow.plans.run import FINAL_TABLES, ExpansionRun, RunStopped, _build_stage, change_counts, run_expansion, run_outputs
 from tagflow.sources.tables import Tables
 
 from .conftest import data_dir
@@ -126,3 +127,20 @@ def test_change_counts_name_every_table(full_run):
     counts = {r["table_name"]: r for r in change_counts(run_outputs(full_run, "changes")).collect()}
     assert set(counts) == set(FINAL_TABLES)
     assert sum(r["inserted_count"] + r["updated_count"] + r["deleted_count"] for r in counts.values()) == run_outputs(full_run, "changes").count()
+
+
+def test_marks_are_compared_with_the_recount_once(spark, base, scratch_dir):
+    """Outputs of the marks stage read kept comparisons; none joins the recount again."""
+    out, tables, shared = os.path.join(scratch_dir, "recounted"), Tables.load(spark, base), []
+    with pytest.raises(RunStopped):
+        run_expansion(spark, base, out=out, stop_after="results")
+    outputs = _build_stage("marks", ExpansionRun(spark, tables, out), ExpansionContext(tables), shared)
+    try:
+        for name in ("checked_tag", "checked_mark", "checked_mark_history", "net_changes"):
+            leaves = outputs[name]._jdf.queryExecution().withCachedData().collectLeaves()
+            read = [(leaf.nodeName(), leaf.output().mkString()) for leaf in map(leaves.apply, range(leaves.size()))]
+            assert any(kind == "InMemoryRelation" for kind, _ in read)
+            assert not any("total_count" in columns for kind, columns in read if kind != "InMemoryRelation"), name
+    finally:
+        for df in shared:
+            df.unpersist()
